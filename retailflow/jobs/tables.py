@@ -14,6 +14,7 @@ from retailflow.jobs.layers import Layers
 from retailflow.jobs.warehouse import Warehouse
 from retailflow.operators.quality import quality_report, rule_violations
 from retailflow.plans import gold
+from retailflow.plans.semantic import publish_view
 from retailflow.plans.silver import RULES_BY_TABLE, TRANSACTION_RULES, transaction_rows
 from retailflow.session import new_work_dir
 from retailflow.sources.store import TableStore
@@ -133,3 +134,17 @@ def transaction_rule_violations(spark: SparkSession, source_dir: str) -> DataFra
     violations = rule_violations(typed, TRANSACTION_RULES, ["transaction_id", "product_id", "_source_file"])
     store = TableStore(spark, new_work_dir(spark, "transaction_rule_violations"))
     return store.write("quarantine_transactions", violations)
+
+
+def semantic_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild gold, then create or replace the published metric view over it."""
+    wh = _warehouse(spark, source_dir, "semantic_sales_view")
+    wh.build_all_silver()
+    wh.build_all_gold()
+    locations = {
+        "fact": wh.store.location("fact_sales"),
+        "product": wh.store.location("dim_product"),
+        "calendar": wh.store.location("dim_calendar"),
+        "customer": wh.store.location("dim_customer"),
+    }
+    return publish_view(spark, "semantic", "sales_metrics", locations, f"{wh.store.root}/semantic.db")

@@ -8,6 +8,7 @@ checkpoints survive the loss of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,16 +48,26 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if it is unset: jobs must not fall back to a machine-local folder.
+    If it is unset and Spark runs in local mode (one machine, nothing to
+    share), a fresh temporary folder is created and set as the checkpoint
+    directory. On a cluster an unset directory is an error: jobs must not
+    write to a machine-local folder there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example hdfs:///checkpoints or s3a://bucket/checkpoints)"
-        )
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example hdfs:///checkpoints or s3a://bucket/checkpoints)"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
