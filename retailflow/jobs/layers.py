@@ -43,7 +43,7 @@ class Layers:
     def bronze_transactions(self) -> DataFrame:
         if self._bronze is not None:
             return self._bronze
-        return self.feed(feeds.POS_TRANSACTIONS)
+        return feeds.spread(self.feed(feeds.POS_TRANSACTIONS))
 
     @cached_property
     def product_changes(self) -> DataFrame:

@@ -10,9 +10,12 @@ its metadata, for search and question answering on top of the results.
 ``metric_by_dimension`` evaluates every measure at every single dimension in
 one pass over the fact: each fact row is expanded to one (dimension, value)
 entry per dimension, then one aggregation groups by (dimension, value).
-Product attributes are attached as an array per product id, so a product id
-that occurs twice in the product dimension repeats only the product entries
-of a sale, exactly as a join of the fact to that dimension alone would.
+Product attributes are attached as an array per product id and exploded
+with ``posexplode_outer``; the other dimensions are emitted on the first
+element only, so a product id that occurs twice in the product dimension
+repeats only the product entries of a sale, exactly as a join of the fact to
+that dimension alone would. Everything stays in generated code: no lambda
+functions, no Python.
 """
 
 from __future__ import annotations
@@ -122,6 +125,9 @@ DIMENSIONS_BY_KEY = {d.key: d for d in (*DIMENSIONS, *HIDDEN_DIMENSIONS)}
 NOT_NULL = object()
 
 
+ENTRY_ARRAY_TYPE = "array<struct<dimension:string,dimension_value:string>>"
+
+
 class MetricModel:
     """Measures and dimensions bound to one fact and its dimension tables."""
 
@@ -192,11 +198,6 @@ class MetricModel:
                 table = self.tables[source].select(key, *[F.col(d.column).alias(f"__d_{d.key}") for d in wanted])
                 rows = rows.join(table, key, "left")
         product_dims = [d for d in dims if d.source == PRODUCT]
-        if product_dims:
-            per_product = self.tables[PRODUCT].groupBy("product_id").agg(
-                F.collect_list(F.struct(*[F.col(d.column).alias(d.key) for d in product_dims])).alias("__products")
-            )
-            rows = rows.join(per_product, "product_id", "left")
 
         def entry(name: str, value: Column) -> Column:
             return F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("dimension_value"))
@@ -207,12 +208,17 @@ class MetricModel:
         ]
         entries = F.array(*single)
         if product_dims:
-            matched = F.flatten(F.transform(
-                "__products", lambda p: F.array(*[entry(d.display, p[d.key]) for d in product_dims])
-            ))
-            unmatched = F.array(*[entry(d.display, F.lit(None)) for d in product_dims])
-            product_entries = F.when(F.coalesce(F.size("__products"), F.lit(0)) > 0, matched).otherwise(unmatched)
-            entries = F.concat(entries, product_entries)
+            # One row per matching product version (or one unmatched row);
+            # the other dimensions are emitted on the first of them only.
+            per_product = self.tables[PRODUCT].groupBy("product_id").agg(
+                F.collect_list(F.struct(*[F.col(d.column).alias(d.key) for d in product_dims])).alias("__products")
+            )
+            rows = rows.join(per_product, "product_id", "left").select(
+                "*", F.posexplode_outer("__products").alias("__pos", "__product")
+            )
+            first = F.col("__pos").isNull() | (F.col("__pos") == 0)
+            product_entries = F.array(*[entry(d.display, F.col("__product")[d.key]) for d in product_dims])
+            entries = F.concat(F.when(first, entries).otherwise(F.array().cast(ENTRY_ARRAY_TYPE)), product_entries)
         exploded = rows.select(*MEASURE_INPUTS, F.inline(entries))
         return exploded.groupBy("dimension", "dimension_value").agg(
             *[MEASURES_BY_KEY[m].column() for m in measures]

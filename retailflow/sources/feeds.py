@@ -59,6 +59,19 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(source_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than cores.
+
+    A feed stored as one small file is read by one or two tasks, which then
+    also run everything up to the first shuffle. Large feeds already have many
+    more splits than cores and are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def stream_feed(
     spark: SparkSession,
     source_dir: str,
