@@ -155,9 +155,16 @@ REVENUE_BY_STATE_SQL = _by(_FACT_CUSTOMER, "c.state", "LEFT JOIN dc c ON f.custo
 KPI_SUMMARY_SQL = _FACT + """SELECT CAST(SUM(net_sales_amount) AS DECIMAL(22,2)) AS total_revenue,
   COUNT(*) AS transaction_count, CAST(SUM(quantity) AS BIGINT) AS total_quantity_sold,
   CAST(SUM(discount_amount) AS DECIMAL(20,2)) AS total_discount,
-  CAST(CAST(SUM(net_sales_amount) AS DOUBLE) / COUNT(*) AS DECIMAL(38,18)) AS average_transaction_value,
+  CAST(CASE WHEN atv_q < 0 THEN '-' ELSE '' END || CAST(abs(atv_q) // 1000000000000000000 AS VARCHAR) || '.'
+       || lpad(CAST(abs(atv_q) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18))
+    AS average_transaction_value,
   COUNT(DISTINCT customer_id) AS unique_customers, COUNT(DISTINCT product_id) AS unique_products
-FROM fact"""
+FROM fact, (
+  -- revenue / count rounded half-up to 18 places, in exact integer arithmetic
+  SELECT (CAST(SUM(net_sales_amount) * 100 AS HUGEINT) * 10000000000000000 * 2
+          + sign(SUM(net_sales_amount)) * COUNT(*)) // (2 * NULLIF(COUNT(*), 0)) AS atv_q
+  FROM fact) q
+GROUP BY atv_q"""
 
 TOP_PRODUCTS_SQL = _FACT_PRODUCT + """SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST,
     product_id ASC NULLS LAST, product_name ASC NULLS LAST) AS INTEGER) AS rank, * FROM (
