@@ -34,7 +34,9 @@ QUALITY_LOG_SCHEMA = T.StructType([
 ])
 
 
-def _write_silver_batch(silver_dir: str, quality_dir: str):
+def silver_batch_writer(silver_dir: str, quality_dir: str):
+    """``foreachBatch`` function writing one micro-batch of silver rows and its rule counts."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = transaction_rows(batch)
@@ -58,7 +60,7 @@ def stream_silver_transactions(
 ) -> None:
     """Drain the bronze stream into the silver table, one folder per micro-batch."""
     query = (
-        bronze_stream.writeStream.foreachBatch(_write_silver_batch(silver_dir, quality_dir))
+        bronze_stream.writeStream.foreachBatch(silver_batch_writer(silver_dir, quality_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
