@@ -2,9 +2,10 @@
 
 Type 2 keeps one row per version of a key with validity bounds
 ``[start, end)``; an open version has a NULL end. It is built from a change
-log with two windows over ``(key, sequence)``: ``lag`` decides whether a change
-opens a version (its tracked values differ, null-safely, from the version that
-is open), ``lead`` finds the change that closes it. Deletes close the open
+log with two passes over ``(key, sequence)``: the previous change decides
+whether a change opens a version (its tracked values differ, null-safely,
+from the version that is open), the next event closes it. A key holding a
+large share of all changes is split over several tasks. Deletes close the open
 version and open none. Because the log is recomputed per key, batches may
 arrive in any order: the result depends only on the set of changes.
 
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.operators.sequence import needs_split, with_neighbor
+
 START_AT = "__START_AT"
 END_AT = "__END_AT"
 
@@ -35,6 +38,7 @@ def scd2_history(
     is_delete: Column | None = None,
     start_col: str = START_AT,
     end_col: str = END_AT,
+    split_hot_keys: bool | None = None,
 ) -> DataFrame:
     """Versions of each key from a change log.
 
@@ -44,6 +48,10 @@ def scd2_history(
     for which ``is_delete`` is true closes the open version and opens none.
     Versions whose start equals their end are dropped. Output: ``columns``
     plus ``start_col`` and ``end_col``.
+
+    ``split_hot_keys``: None measures whether one key holds a large share of
+    the changes and, if so, splits its changes over several tasks (see
+    ``operators.sequence``); True or False forces the choice.
     """
     order_names = []
     order_exprs = []
@@ -56,19 +64,23 @@ def scd2_history(
     needed = list(dict.fromkeys([*keys, *columns, *tracked, event_time,
                                  *[c for c in order_by if isinstance(c, str)]]))
     deleted = (is_delete if is_delete is not None else F.lit(False)).alias("__deleted")
-    marked = changes.select(*needed, *order_exprs, deleted)
+    marked = changes.select(
+        *needed, *order_exprs, deleted, F.struct(*[F.col(c) for c in tracked]).alias("__values")
+    )
+    if split_hot_keys is None:
+        split_hot_keys = needs_split(marked, keys)
+    parts = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions")) if split_hot_keys else None
 
-    w = Window.partitionBy(*keys).orderBy(*order_names)
-    values = F.struct(*[F.col(c) for c in tracked])
-    prev_deleted = F.lag("__deleted").over(w)
-    prev_values = F.lag(values).over(w)
+    with_prev = with_neighbor(marked, keys, order_names, ["__deleted", "__values"], "previous", "__prev_", parts)
+    prev_deleted = F.col("__prev___deleted")
     opens = ~F.col("__deleted") & (
-        prev_deleted.isNull() | prev_deleted | ~values.eqNullSafe(prev_values)
+        prev_deleted.isNull() | prev_deleted | ~F.col("__values").eqNullSafe(F.col("__prev___values"))
+    )
+    events = with_prev.withColumn("__opens", opens).filter(F.col("__opens") | F.col("__deleted"))
+    closed = with_neighbor(events, keys, order_names, [event_time], "next", "__next_", parts)
+    versions = closed.filter(F.col("__opens")).select(
+        *columns, F.col(event_time).alias(start_col), F.col(f"__next_{event_time}").alias(end_col)
     )
-    # Both windows share partitioning and order, so Spark sorts the log once.
-    events = marked.withColumn("__opens", opens).filter(F.col("__opens") | F.col("__deleted"))
-    closed = events.withColumn(end_col, F.lead(event_time).over(w))
-    versions = closed.filter(F.col("__opens")).withColumn(start_col, F.col(event_time))
     versions = versions.filter(F.col(end_col).isNull() | (F.col(end_col) != F.col(start_col)))
     return versions.select(*columns, start_col, end_col)
 

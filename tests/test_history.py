@@ -80,3 +80,20 @@ def test_product_history_merge_equals_full_build(spark, sf001):
     batch = changes.filter(F.col("_commit_lsn") % 3 == 0)
     merged, log = merge_history(silver.product_history(stored_log), stored_log, batch, ["product_id"], silver.product_history)
     assert normalized([tuple(r) for r in merged.collect()]) == full
+
+
+def test_hot_key_split_gives_same_history(spark):
+    rng = random.Random(11)
+    rows = []
+    for s in range(3000):  # one key holds most of the changes
+        rows.append(("hot", s, rng.choice(["x", "y", "z"]), t(s // 2), "D" if rng.random() < 0.05 else "U"))
+    for k in "abc":
+        for s in range(20):
+            rows.append((k, s, rng.choice(["x", "y"]), t(s), "U"))
+    df = spark.createDataFrame(rows, "k string, seq int, v string, ts timestamp, op string")
+    args = (df, ["k"], ["seq"], ["v"], "ts", ["k", "v"], F.col("op") == "D")
+    plain = scd2_history(*args, split_hot_keys=False)
+    split = scd2_history(*args, split_hot_keys=True)
+    assert normalized([tuple(r) for r in split.collect()]) == normalized([tuple(r) for r in plain.collect()])
+    from retailflow.operators.sequence import needs_split
+    assert needs_split(df, ["k"], partitions=8)
