@@ -125,6 +125,19 @@ dc AS (SELECT Id AS customer_id, Type AS customer_type, BillingCity AS city, Bil
 """
 
 
+def exact_average(total: str, count: str = "COUNT(*)") -> str:
+    """SQL for ``total / count`` as DECIMAL(38,18), rounded half-up, in integer arithmetic.
+
+    ``total`` has two decimals; the quotient is scaled to 18 places as a
+    HUGEINT, then written out as text and cast, so no step passes through a
+    binary double.
+    """
+    q = (f"((CAST({total} * 100 AS HUGEINT) * 10000000000000000 * 2 + sign({total}) * {count})"
+         f" // (2 * NULLIF({count}, 0)))")
+    return (f"CAST(CASE WHEN {q} < 0 THEN '-' ELSE '' END || CAST(abs({q}) // 1000000000000000000 AS VARCHAR)"
+            f" || '.' || lpad(CAST(abs({q}) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18))")
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
 
@@ -152,19 +165,12 @@ REVENUE_BY_CUSTOMER_TYPE_SQL = _by(_FACT_CUSTOMER, "c.customer_type", "LEFT JOIN
 REVENUE_BY_CITY_SQL = _by(_FACT_CUSTOMER, "c.city", "LEFT JOIN dc c ON f.customer_id = c.customer_id", "c.city")
 REVENUE_BY_STATE_SQL = _by(_FACT_CUSTOMER, "c.state", "LEFT JOIN dc c ON f.customer_id = c.customer_id", "c.state")
 
-KPI_SUMMARY_SQL = _FACT + """SELECT CAST(SUM(net_sales_amount) AS DECIMAL(22,2)) AS total_revenue,
+KPI_SUMMARY_SQL = _FACT + f"""SELECT CAST(SUM(net_sales_amount) AS DECIMAL(22,2)) AS total_revenue,
   COUNT(*) AS transaction_count, CAST(SUM(quantity) AS BIGINT) AS total_quantity_sold,
   CAST(SUM(discount_amount) AS DECIMAL(20,2)) AS total_discount,
-  CAST(CASE WHEN atv_q < 0 THEN '-' ELSE '' END || CAST(abs(atv_q) // 1000000000000000000 AS VARCHAR) || '.'
-       || lpad(CAST(abs(atv_q) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18))
-    AS average_transaction_value,
+  {exact_average("SUM(net_sales_amount)")} AS average_transaction_value,
   COUNT(DISTINCT customer_id) AS unique_customers, COUNT(DISTINCT product_id) AS unique_products
-FROM fact, (
-  -- revenue / count rounded half-up to 18 places, in exact integer arithmetic
-  SELECT (CAST(SUM(net_sales_amount) * 100 AS HUGEINT) * 10000000000000000 * 2
-          + sign(SUM(net_sales_amount)) * COUNT(*)) // (2 * NULLIF(COUNT(*), 0)) AS atv_q
-  FROM fact) q
-GROUP BY atv_q"""
+FROM fact"""
 
 TOP_PRODUCTS_SQL = _FACT_PRODUCT + """SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST,
     product_id ASC NULLS LAST, product_name ASC NULLS LAST) AS INTEGER) AS rank, * FROM (
@@ -256,6 +262,184 @@ ORPHAN_FACT_REPORT_SQL = _with(
   FROM fact) UNPIVOT (row_count FOR check_name IN (no_customer, customer_not_in_dimension,
   product_not_in_dimension, no_date, date_outside_calendar))"""
 
+INVENTORY_CTE = r"""
+inv AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY _commit_lsn DESC) AS rn
+    FROM inventory_changes WHERE inventory_id IS NOT NULL) WHERE rn = 1
+),
+si AS (
+  SELECT inventory_id, product_id, store_id, stock_quantity, reorder_level,
+         CASE WHEN stock_quantity = 0 THEN 'OUT_OF_STOCK' WHEN stock_quantity < reorder_level THEN 'LOW_STOCK'
+              ELSE 'HEALTHY' END AS inventory_status,
+         NULLIF(trim(warehouse_location), '') AS warehouse_location, last_stock_update
+  FROM inv WHERE _change_type <> 'DELETE' AND product_id IS NOT NULL AND store_id IS NOT NULL
+)
+"""
+
+FACT_SALES_SQL = _FACT + "SELECT * FROM fact"
+
+ACCOUNT_HISTORY_SQL = _with(ACCOUNT_HISTORY_CTE) + "SELECT * FROM ah"
+
+SALES_STAR_DETAIL_SQL = _with(
+    SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, CALENDAR_CTE, SILVER_PRODUCT_CTE, ACCOUNT_HISTORY_CTE
+) + """SELECT f.transaction_id, c.customer_name, c.city, c.state, p.product_name, p.category, p.product_segment,
+  d.full_date, d.month_name, d.quarter, d.year, d.is_weekend, f.quantity, f.selling_price, f.discount_amount,
+  f.gross_amount, f.net_sales_amount, f.payment_mode, f.sales_channel
+FROM fact f LEFT JOIN dc c ON f.customer_id = c.customer_id LEFT JOIN dp p ON f.product_id = p.product_id
+LEFT JOIN cal d ON f.date_key = d.date_key"""
+
+SEMANTIC_SALES_VIEW_SQL = _with(
+    SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, CALENDAR_CTE, SILVER_PRODUCT_CTE, ACCOUNT_HISTORY_CTE
+) + """SELECT d.full_date AS transaction_date, d.year, d.quarter, d.month_name, d.is_weekend, p.category,
+  p.subcategory, p.product_segment, p.brand, f.payment_mode, f.sales_channel, c.customer_type, c.customer_name,
+  c.city, c.state, c.country, c.industry, f.customer_id, f.product_id, f.quantity, f.gross_amount,
+  f.net_sales_amount, f.discount_amount
+FROM fact f LEFT JOIN dp p ON f.product_id = p.product_id LEFT JOIN cal d ON f.date_key = d.date_key
+LEFT JOIN dc c ON f.customer_id = c.customer_id"""
+
+REVENUE_BY_MONTH_AND_CATEGORY_SQL = _with(
+    SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, CALENDAR_CTE, SILVER_PRODUCT_CTE
+) + """SELECT d.month_name, p.category, COUNT(*) AS transaction_count,
+  CAST(SUM(f.net_sales_amount) AS DECIMAL(22,2)) AS total_revenue, COUNT(DISTINCT f.customer_id) AS unique_customers
+FROM fact f LEFT JOIN cal d ON f.date_key = d.date_key LEFT JOIN dp p ON f.product_id = p.product_id
+GROUP BY d.month_name, p.category"""
+
+LOW_STOCK_ALERTS_SQL = _with(SILVER_PRODUCT_CTE, INVENTORY_CTE) + """SELECT i.inventory_id, i.product_id,
+  p.product_name, i.store_id, i.stock_quantity, i.reorder_level, i.inventory_status
+FROM si i LEFT JOIN dp p ON i.product_id = p.product_id WHERE i.inventory_status IN ('LOW_STOCK', 'OUT_OF_STOCK')"""
+
+INVENTORY_STATUS_BY_STORE_SQL = _with(INVENTORY_CTE) + """SELECT store_id, inventory_status,
+  COUNT(*) AS record_count, CAST(SUM(stock_quantity) AS BIGINT) AS total_stock
+FROM si GROUP BY store_id, inventory_status"""
+
+SALES_VS_STOCK_BY_PRODUCT_SQL = _with(SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, INVENTORY_CTE) + """,
+sold AS (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units_sold FROM fact
+         WHERE year(transaction_date) = 2026 GROUP BY product_id),
+stock AS (SELECT product_id, CAST(SUM(stock_quantity) AS BIGINT) AS stock_on_hand, COUNT(*) AS record_count
+          FROM si GROUP BY product_id)
+SELECT coalesce(sold.product_id, stock.product_id) AS product_id, units_sold, stock_on_hand,
+  coalesce(record_count, 0) AS record_count
+FROM sold FULL OUTER JOIN stock ON sold.product_id = stock.product_id"""
+
+ACCOUNT_AS_OF_SQL = _with(ACCOUNT_HISTORY_CTE) + """SELECT Id AS id,
+  CASE WHEN trim(Name) = '' THEN NULL ELSE array_to_string(list_transform(
+    string_split(trim(Name), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') END AS customer_name,
+  Type AS customer_type, BillingCity AS billing_city, BillingState AS billing_state, IsDeleted AS is_deleted,
+  __START_AT AS start_at
+FROM ah WHERE __START_AT <= TIMESTAMPTZ '2025-06-30 00:00:00+00'
+  AND (__END_AT IS NULL OR TIMESTAMPTZ '2025-06-30 00:00:00+00' < __END_AT)"""
+
+PRODUCT_CATALOG_AS_OF_SQL = _with(SILVER_PRODUCT_CTE) + """SELECT product_id, product_name, category, unit_price,
+  product_segment, start_at
+FROM sp WHERE start_at <= TIMESTAMPTZ '2024-12-31 00:00:00+00'
+  AND (end_at IS NULL OR TIMESTAMPTZ '2024-12-31 00:00:00+00' < end_at)"""
+
+SALES_WITH_LIST_PRICE_AT_SALE_SQL = _with(SILVER_TRANSACTIONS_CTE, SILVER_PRODUCT_CTE) + """SELECT t.transaction_id,
+  t.product_id, t.transaction_timestamp, t.selling_price, p.unit_price AS list_price, p.product_segment AS segment_at_sale,
+  CAST(t.selling_price - p.unit_price AS DECIMAL(11,2)) AS price_gap
+FROM st t LEFT JOIN sp p ON t.product_id = p.product_id AND p.start_at <= t.transaction_timestamp
+  AND (p.end_at IS NULL OR t.transaction_timestamp < p.end_at)
+WHERE t.transaction_timestamp IS NOT NULL"""
+
+OPPORTUNITY_NAME_COLLISIONS_SQL = _with(SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE) + """,
+shared AS (SELECT upper(trim(Name)) AS normalized_name, COUNT(*) AS opportunity_count,
+                  COUNT(DISTINCT AccountId) AS account_count
+           FROM opp WHERE Name IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)
+SELECT s.normalized_name, s.opportunity_count, s.account_count,
+  (SELECT COUNT(*) FROM st WHERE upper(trim(st.opportunity_name)) = s.normalized_name) AS affected_sales
+FROM shared s"""
+
+TRANSACTION_RULE_VIOLATIONS_SQL = _with(SILVER_TRANSACTIONS_CTE) + """SELECT transaction_id, product_id, _source_file,
+  r.rule_name, r.action
+FROM tx, LATERAL (VALUES
+  ('non_null_transaction_id', 'drop', NOT coalesce(transaction_id IS NOT NULL, false)),
+  ('non_null_product_id', 'drop', NOT coalesce(product_id IS NOT NULL, false)),
+  ('valid_quantity', 'warn', NOT coalesce(quantity > 0, false)),
+  ('valid_selling_price', 'warn', NOT coalesce(selling_price >= 0, false)),
+  ('valid_discount_amount', 'warn', NOT coalesce(discount_amount >= 0, false)),
+  ('valid_payment_mode', 'warn', NOT coalesce(payment_mode IN ('UPI','Card','Cash','Net Banking'), false))
+) r(rule_name, action, failed)
+WHERE r.failed"""
+
+PRODUCT_CATALOG_CURSOR_EXTRACT_SQL = """SELECT product_id, product_name, category, subcategory, brand, supplier_name,
+  unit_price, launch_date, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY _commit_lsn DESC) AS rn
+      FROM product_changes WHERE product_id IS NOT NULL)
+WHERE rn = 1 AND _change_type <> 'DELETE' AND updated_at > TIMESTAMPTZ '2025-06-01 00:00:00+00'"""
+
+_DAILY = """SELECT transaction_date, COUNT(*) AS transaction_count,
+  CAST(SUM(net_sales_amount) AS DECIMAL(22,2)) AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS total_quantity
+FROM st WHERE {extra}transaction_date IS NOT NULL GROUP BY transaction_date"""
+
+STREAMING_DAILY_REVENUE_SQL = _with(SILVER_TRANSACTIONS_CTE) + _DAILY.format(extra="")
+
+LATE_ARRIVAL_RESTATEMENT_SQL = _with(SILVER_TRANSACTIONS_CTE) + """,
+old AS (""" + _DAILY.format(extra="_ingestion_timestamp < TIMESTAMPTZ '2026-07-01 00:00:00+00' AND ") + """),
+new AS (""" + _DAILY.format(extra="") + """)
+SELECT coalesce(o.transaction_date, n.transaction_date) AS transaction_date,
+  coalesce(o.transaction_count, 0) AS old_transaction_count, o.total_revenue AS old_total_revenue,
+  coalesce(n.transaction_count, 0) AS new_transaction_count, n.total_revenue AS new_total_revenue
+FROM old o FULL OUTER JOIN new n ON o.transaction_date = n.transaction_date
+WHERE coalesce(o.transaction_count, 0) <> coalesce(n.transaction_count, 0)
+   OR o.total_revenue IS DISTINCT FROM n.total_revenue"""
+
+DEDUPLICATED_TRANSACTIONS_SQL = """SELECT transaction_id, opportunity_name, product_id, store_id, quantity, selling_price,
+  discount_amount, transaction_timestamp, payment_mode, sales_channel, _ingestion_timestamp, _source_file
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _ingestion_timestamp DESC) AS rn
+      FROM pos_transactions WHERE transaction_id IS NOT NULL AND transaction_id <> '')
+WHERE rn = 1
+UNION ALL
+SELECT transaction_id, opportunity_name, product_id, store_id, quantity, selling_price, discount_amount,
+  transaction_timestamp, payment_mode, sales_channel, _ingestion_timestamp, _source_file
+FROM pos_transactions WHERE transaction_id = ''"""
+
+LANDING_HEADER_CHECK_SQL = """WITH h AS (
+  SELECT file_path, line AS header, list_transform(string_split(line, ','), lambda n: trim(n)) AS names
+  FROM pos_landing WHERE line_no = 1),
+e AS (SELECT ['transaction_id','opportunity_name','product_id','store_id','quantity','selling_price',
+              'discount_amount','transaction_timestamp','payment_mode','sales_channel'] AS exp),
+n AS (SELECT file_path, COUNT(*) AS data_lines FROM pos_landing WHERE line_no > 1 AND length(trim(line)) > 0
+      GROUP BY file_path)
+SELECT h.file_path, h.header,
+  CASE WHEN len(list_filter(e.exp, lambda x: NOT list_contains(h.names, x))) > 0 THEN 'missing_columns'
+       WHEN len(list_filter(h.names, lambda x: NOT list_contains(e.exp, x))) = 0 THEN 'reordered'
+       ELSE 'extra_columns' END AS status,
+  coalesce(n.data_lines, 0) AS data_lines
+FROM h, e LEFT JOIN n ON h.file_path = n.file_path
+WHERE h.names <> e.exp"""
+
+
+def _metric_by_dimension_sql() -> str:
+    # (dimension name, table alias, value expression)
+    dims = [
+        ("Transaction Date", "d", "CAST(d.full_date AS VARCHAR)"), ("Year", "d", "CAST(d.year AS VARCHAR)"),
+        ("Quarter", "d", "CAST(d.quarter AS VARCHAR)"), ("Month Name", "d", "d.month_name"),
+        ("Is Weekend", "d", "CAST(d.is_weekend AS VARCHAR)"),
+        ("Product Category", "p", "p.category"), ("Product Subcategory", "p", "p.subcategory"),
+        ("Product Segment", "p", "p.product_segment"), ("Product Brand", "p", "p.brand"),
+        ("Payment Mode", "f", "f.payment_mode"), ("Sales Channel", "f", "f.sales_channel"),
+        ("Customer Type", "c", "c.customer_type"), ("Customer Name", "c", "c.customer_name"),
+        ("City", "c", "c.city"), ("State", "c", "c.state"), ("Country", "c", "c.country"),
+        ("Industry", "c", "c.industry"),
+    ]
+    joins = {"d": "LEFT JOIN cal d ON f.date_key = d.date_key", "p": "LEFT JOIN dp p ON f.product_id = p.product_id",
+             "c": "LEFT JOIN dc c ON f.customer_id = c.customer_id", "f": ""}
+    measures = f"""COUNT(*) AS transaction_count, CAST(SUM(f.net_sales_amount) AS DECIMAL(22,2)) AS total_revenue,
+  CAST(SUM(f.gross_amount) AS DECIMAL(22,2)) AS total_gross_amount, CAST(SUM(f.quantity) AS BIGINT) AS total_quantity_sold,
+  CAST(SUM(f.discount_amount) AS DECIMAL(20,2)) AS total_discount,
+  {exact_average("SUM(f.net_sales_amount)")} AS average_transaction_value,
+  COUNT(DISTINCT f.customer_id) AS unique_customers, COUNT(DISTINCT f.product_id) AS unique_products"""
+    parts = [
+        f"SELECT '{name}' AS dimension, {expr} AS dimension_value, {measures} FROM fact f {joins[alias]} GROUP BY 2"
+        for name, alias, expr in dims
+    ]
+    return _with(SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, CALENDAR_CTE, SILVER_PRODUCT_CTE,
+                 ACCOUNT_HISTORY_CTE) + "\nUNION ALL\n".join(parts)
+
+
+METRIC_BY_DIMENSION_SQL = _metric_by_dimension_sql()
+
 ORACLE_SQL = {
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
     "revenue_by_segment": REVENUE_BY_SEGMENT_SQL,
@@ -284,4 +468,26 @@ ORACLE_SQL = {
     "returns_by_category": RETURNS_BY_CATEGORY_SQL,
     "open_opportunities_by_deal_size": OPEN_OPPORTUNITIES_BY_DEAL_SIZE_SQL,
     "orphan_fact_report": ORPHAN_FACT_REPORT_SQL,
+    "fact_sales": FACT_SALES_SQL,
+    "incremental_fact_refresh": FACT_SALES_SQL,
+    "product_history_merge": PRODUCT_HISTORY_SQL,
+    "account_history": ACCOUNT_HISTORY_SQL,
+    "account_history_merge": ACCOUNT_HISTORY_SQL,
+    "sales_star_detail": SALES_STAR_DETAIL_SQL,
+    "semantic_sales_view": SEMANTIC_SALES_VIEW_SQL,
+    "revenue_by_month_and_category": REVENUE_BY_MONTH_AND_CATEGORY_SQL,
+    "low_stock_alerts": LOW_STOCK_ALERTS_SQL,
+    "inventory_status_by_store": INVENTORY_STATUS_BY_STORE_SQL,
+    "sales_vs_stock_by_product": SALES_VS_STOCK_BY_PRODUCT_SQL,
+    "account_as_of": ACCOUNT_AS_OF_SQL,
+    "product_catalog_as_of": PRODUCT_CATALOG_AS_OF_SQL,
+    "sales_with_list_price_at_sale": SALES_WITH_LIST_PRICE_AT_SALE_SQL,
+    "opportunity_name_collisions": OPPORTUNITY_NAME_COLLISIONS_SQL,
+    "transaction_rule_violations": TRANSACTION_RULE_VIOLATIONS_SQL,
+    "product_catalog_cursor_extract": PRODUCT_CATALOG_CURSOR_EXTRACT_SQL,
+    "streaming_daily_revenue": STREAMING_DAILY_REVENUE_SQL,
+    "late_arrival_restatement": LATE_ARRIVAL_RESTATEMENT_SQL,
+    "deduplicated_transactions": DEDUPLICATED_TRANSACTIONS_SQL,
+    "landing_header_check": LANDING_HEADER_CHECK_SQL,
+    "metric_by_dimension": METRIC_BY_DIMENSION_SQL,
 }
