@@ -125,9 +125,15 @@ class Layers:
     def dim_calendar(self) -> DataFrame:
         return dim_calendar(self.spark, self.calendar_start, self.calendar_end)
 
+    @cached_property
+    def opportunity_names(self) -> DataFrame:
+        if "silver_opportunity" in self.__dict__:
+            return self.silver_opportunity
+        return silver.opportunity_names(self.opportunity_changes)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.silver_transactions, self.silver_opportunity)
+        return gold.fact_sales(self.silver_transactions, self.opportunity_names)
 
     @cached_property
     def model(self) -> MetricModel:

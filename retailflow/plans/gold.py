@@ -6,8 +6,8 @@ normalised name; the opportunity side carries only two columns. Hot names
 (walk-in sales, a bulk-order account) make the sales side skewed: adaptive
 execution either broadcasts the opportunity side when its measured size is
 small, or splits the skewed shuffle partitions of the sales side. Sales
-without a name never match; a salt spreads them instead of piling them up
-in the partition of the NULL key.
+without a name never match; a salted key of their own spreads them instead
+of piling them up in the partition of the NULL key.
 """
 
 from __future__ import annotations
@@ -67,25 +67,36 @@ def dim_product(silver_product_catalog: DataFrame, run_time: str | None = None)
 
 
 def opportunity_lookup(silver_opportunity: DataFrame) -> DataFrame:
-    """Normalised opportunity name -> account id (deleted opportunities included)."""
-    return silver_opportunity.select(
-        normalize_key("name").alias("__name_key"), F.col("account_id").alias("customer_id")
-    ).filter(F.col("__name_key").isNotNull())
+    """Normalised opportunity name -> account id (deleted opportunities included).
+
+    Only ``name`` and ``account_id`` are read, so any frame with those two
+    columns (for example the latest name and account per opportunity id) works.
+    """
+    key = normalize_key("name")
+    return silver_opportunity.filter(key.isNotNull()).select(
+        F.concat(F.lit(_NAMED), key).alias("__name_key"), F.col("account_id").alias("customer_id")
+    )
+
+
+# Join-key prefixes: named sales and opportunities share the first, sales
+# without a name get the second plus a salt, so they can never match and
+# spread over many shuffle partitions instead of one.
+_NAMED = "\u0001"
+_UNNAMED = "\u0000"
 
 
 def resolve_customers(sales: DataFrame, lookup: DataFrame, null_spread: int = 256) -> DataFrame:
     """Left join sales to the name lookup; one output row per matching opportunity.
 
-    Sales without a name can never match. They keep a NULL key but get a
-    non-zero salt derived from their own values, so the shuffle spreads them
-    over ``null_spread`` partitions instead of one; named sales and the
-    lookup use salt 0. One scan of the sales side, no union.
+    The salt of an unnamed sale is a hash of its id and product, so it is the
+    same whenever the row is recomputed; only those two columns are read for
+    it, so column pruning still reaches the scan.
     """
     key = normalize_key("opportunity_name")
-    salt = F.when(key.isNull(), 1 + F.pmod(F.xxhash64(*[F.col(c) for c in sales.columns]), F.lit(null_spread))).otherwise(0)
-    keyed = sales.withColumn("__name_key", key).withColumn("__salt", salt.cast("int"))
-    right = lookup.withColumn("__salt", F.lit(0))
-    return keyed.join(right, ["__name_key", "__salt"], "left").drop("__name_key", "__salt")
+    salt = F.pmod(F.xxhash64("transaction_id", "product_id"), F.lit(null_spread)).cast("string")
+    join_key = F.when(key.isNull(), F.concat(F.lit(_UNNAMED), salt)).otherwise(F.concat(F.lit(_NAMED), key))
+    keyed = sales.withColumn("__name_key", join_key)
+    return keyed.join(lookup, "__name_key", "left").drop("__name_key")
 
 
 def fact_sales(silver_transactions: DataFrame, silver_opportunity: DataFrame) -> DataFrame:

@@ -289,6 +289,14 @@ def opportunity_state(changes: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["Id"], ["LastModifiedDate"])
 
 
+def opportunity_names(changes: DataFrame) -> DataFrame:
+    """Latest name and account per opportunity id: the part of the opportunity
+    state the customer lookup needs, reading four columns instead of fifteen."""
+    valid = changes.select("Id", "Name", "AccountId", "LastModifiedDate").filter(F.col("Id").isNotNull())
+    latest = latest_per_key(valid, ["Id"], ["LastModifiedDate"])
+    return latest.select(F.col("Id").alias("id"), F.col("Name").alias("name"), F.col("AccountId").alias("account_id"))
+
+
 def opportunity_rows(state: DataFrame, changes: DataFrame | None = None, run_time: str | None = None) -> DataFrame:
     rows = state.select(*OPPORTUNITY_SOURCE_COLUMNS)
     if changes is not None:
