@@ -137,7 +137,9 @@ class Layers:
 
     @cached_property
     def model(self) -> MetricModel:
-        return MetricModel(self.fact_sales, self.dim_calendar, self.dim_product, self.dim_customer)
+        return MetricModel(
+            self.fact_sales, lambda: self.dim_calendar, lambda: self.dim_product, lambda: self.dim_customer
+        )
 
     def rows_before_drops(self, table: str) -> DataFrame:
         return {

@@ -128,12 +128,30 @@ NOT_NULL = object()
 ENTRY_ARRAY_TYPE = "array<struct<dimension:string,dimension_value:string>>"
 
 
+TableSource = DataFrame | Callable[[], DataFrame]
+
+
+class _LazyTables(dict):
+    """Dimension tables given as frames or as functions building them on first use."""
+
+    def __getitem__(self, key: str) -> DataFrame:
+        value = super().__getitem__(key)
+        if callable(value) and not isinstance(value, DataFrame):
+            value = value()
+            super().__setitem__(key, value)
+        return value
+
+
 class MetricModel:
-    """Measures and dimensions bound to one fact and its dimension tables."""
+    """Measures and dimensions bound to one fact and its dimension tables.
+
+    Dimension tables may be passed as functions; a table is built only when a
+    request uses one of its dimensions.
+    """
 
-    def __init__(self, fact: DataFrame, calendar: DataFrame, products: DataFrame, customers: DataFrame):
+    def __init__(self, fact: DataFrame, calendar: TableSource, products: TableSource, customers: TableSource):
         self.fact = fact
-        self.tables = {CALENDAR: calendar, PRODUCT: products, CUSTOMER: customers}
+        self.tables = _LazyTables({CALENDAR: calendar, PRODUCT: products, CUSTOMER: customers})
 
     # -- rows ------------------------------------------------------------
     def rows(self, dimension_keys: Sequence[str]) -> DataFrame:
