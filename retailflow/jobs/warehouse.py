@@ -19,7 +19,7 @@ from retailflow.operators.quality import REPORT_SCHEMA, apply_drop_rules, observ
 from retailflow.plans.silver import RULES_BY_TABLE
 from retailflow.session import new_work_dir
 from retailflow.sources import feeds
-from retailflow.sources.store import TableStore
+from retailflow.sources.store import TableStore, clustered
 
 SILVER_TABLES = ("transactions", "product_catalog", "account", "opportunity", "inventory")
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_calendar", "fact_sales")
@@ -89,9 +89,13 @@ class Warehouse:
         """Write one silver table, counting every rule over the rows before drops."""
         rules = RULES_BY_TABLE[table]
         rows = self.layers.rows_before_drops(table)
+        if table in CLUSTER_BY:
+            # Cluster first: the range partitioner samples its input in a
+            # separate job, which must not pass through the counters.
+            rows = clustered(rows, CLUSTER_BY[table])
         observed, observation = observe_rules(rows, rules, f"quality_{table}_{id(self)}")
         kept = apply_drop_rules(observed, rules)
-        written = self.store.write(table, kept, cluster_by=CLUSTER_BY.get(table))
+        written = self.store.write(table, kept)
         self.quality[table] = observed_report(self.spark, observation, rules, table)
         return self._pin(_SILVER_ATTR[table], written)
 

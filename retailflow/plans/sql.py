@@ -440,6 +440,82 @@ def _metric_by_dimension_sql() -> str:
 
 METRIC_BY_DIMENSION_SQL = _metric_by_dimension_sql()
 
+def _rule_rows(table: str, source: str, rules: list[tuple[str, str, str]]) -> str:
+    counts = ", ".join(f"COUNT(*) FILTER (WHERE NOT coalesce({pred}, false)) AS f{i}" for i, (_, pred, _) in enumerate(rules))
+    values = ", ".join(f"('{name}', '{action}', f{i})" for i, (name, _, action) in enumerate(rules))
+    return (f"SELECT '{table}' AS table_name, r.rule_name, r.action, n - r.failed AS passed_count, "
+            f"r.failed AS failed_count FROM (SELECT COUNT(*) AS n, {counts} FROM {source}) c, "
+            f"LATERAL (VALUES {values}) r(rule_name, action, failed)")
+
+
+QUALITY_REPORT_ALL_SQL = _with(SILVER_TRANSACTIONS_CTE, SILVER_PRODUCT_CTE, ACCOUNT_HISTORY_CTE, OPPORTUNITY_CTE) + f""",
+prow AS (
+  SELECT product_id, product_name, unit_price, launch_date, category, supplier_name FROM spc
+  UNION ALL
+  SELECT NULL, {_title('product_name')}, TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)), launch_date,
+         {_title('category')}, {_title('supplier_name')}
+  FROM product_changes WHERE product_id IS NULL
+),
+arow AS (
+  SELECT Id AS id, {_title('Name')} AS customer_name, IsDeleted AS is_deleted FROM ah
+  UNION ALL SELECT Id, {_title('Name')}, IsDeleted FROM account_changes WHERE Id IS NULL
+),
+orow AS (
+  SELECT Id AS id, Name AS name, IsDeleted AS is_deleted, Amount AS amount, Probability AS probability,
+         StageName AS stage_name FROM opp
+  UNION ALL SELECT Id, Name, IsDeleted, Amount, Probability, StageName FROM opportunity_changes WHERE Id IS NULL
+),
+irow AS (
+  SELECT inventory_id, product_id, store_id, stock_quantity, reorder_level FROM (
+    SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY _commit_lsn DESC) AS rn
+    FROM inventory_changes WHERE inventory_id IS NOT NULL) WHERE rn = 1 AND _change_type <> 'DELETE'
+  UNION ALL SELECT inventory_id, product_id, store_id, stock_quantity, reorder_level
+  FROM inventory_changes WHERE inventory_id IS NULL
+)
+""" + "\nUNION ALL\n".join([
+    _rule_rows("transactions", "tx", [
+        ("non_null_transaction_id", "transaction_id IS NOT NULL", "drop"),
+        ("non_null_product_id", "product_id IS NOT NULL", "drop"),
+        ("valid_quantity", "quantity > 0", "warn"), ("valid_selling_price", "selling_price >= 0", "warn"),
+        ("valid_discount_amount", "discount_amount >= 0", "warn"),
+        ("valid_payment_mode", "payment_mode IN ('UPI','Card','Cash','Net Banking')", "warn")]),
+    _rule_rows("product_catalog", "prow", [
+        ("valid_product_id", "product_id IS NOT NULL AND length(trim(product_id)) > 0", "drop"),
+        ("valid_product_name", "product_name IS NOT NULL AND length(trim(product_name)) > 0", "drop"),
+        ("valid_unit_price", "unit_price > 0", "drop"), ("valid_launch_date", "launch_date IS NOT NULL", "drop"),
+        ("valid_category", "category IS NOT NULL", "warn"), ("valid_supplier", "supplier_name IS NOT NULL", "warn")]),
+    _rule_rows("account", "arow", [
+        ("non_null_id", "id IS NOT NULL", "drop"), ("non_null_customer_name", "customer_name IS NOT NULL", "warn"),
+        ("non_deleted_account", "is_deleted = false", "warn")]),
+    _rule_rows("opportunity", "orow", [
+        ("non_null_id", "id IS NOT NULL", "drop"), ("non_null_name", "name IS NOT NULL", "warn"),
+        ("non_deleted_opportunity", "is_deleted = false", "warn"),
+        ("valid_amount", "amount IS NULL OR amount >= 0", "warn"),
+        ("valid_probability", "probability IS NULL OR (probability >= 0 AND probability <= 100)", "warn"),
+        ("valid_stage", "stage_name IN ('Prospecting','Qualification','Needs Analysis','Negotiation/Review',"
+                        "'Proposal/Price Quote','Closed Won','Closed Lost')", "warn")]),
+    _rule_rows("inventory", "irow", [
+        ("non_null_inventory_id", "inventory_id IS NOT NULL", "drop"),
+        ("non_null_product_id", "product_id IS NOT NULL", "drop"),
+        ("non_null_store_id", "store_id IS NOT NULL", "drop"),
+        ("valid_stock_quantity", "stock_quantity >= 0", "warn"), ("valid_reorder_level", "reorder_level > 0", "warn")]),
+])
+
+ACCOUNT_HIERARCHY_ROLLUP_SQL = "WITH RECURSIVE " + _with(
+    SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, ACCOUNT_HISTORY_CTE)[len("WITH "):] + """,
+act AS (SELECT Id AS id, ParentId AS parent_id FROM ah WHERE __END_AT IS NULL),
+node AS (SELECT a.id, CASE WHEN p.id IS NULL THEN NULL ELSE a.parent_id END AS parent FROM act a
+         LEFT JOIN act p ON a.parent_id = p.id),
+walk AS (
+  SELECT id, id AS top, 0 AS depth FROM node WHERE parent IS NULL
+  UNION ALL
+  SELECT n.id, w.top, w.depth + 1 FROM node n JOIN walk w ON n.parent = w.id
+),
+rev AS (SELECT customer_id, SUM(net_sales_amount) AS revenue FROM fact WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT w.top AS ultimate_parent_id, COUNT(*) AS account_count, CAST(MAX(w.depth) AS INTEGER) AS max_depth,
+       CAST(SUM(r.revenue) AS DECIMAL(22,2)) AS total_revenue
+FROM walk w LEFT JOIN rev r ON w.id = r.customer_id GROUP BY w.top"""
+
 ORACLE_SQL = {
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
     "revenue_by_segment": REVENUE_BY_SEGMENT_SQL,
@@ -490,4 +566,6 @@ ORACLE_SQL = {
     "deduplicated_transactions": DEDUPLICATED_TRANSACTIONS_SQL,
     "landing_header_check": LANDING_HEADER_CHECK_SQL,
     "metric_by_dimension": METRIC_BY_DIMENSION_SQL,
+    "quality_report_all": QUALITY_REPORT_ALL_SQL,
+    "account_hierarchy_rollup": ACCOUNT_HIERARCHY_ROLLUP_SQL,
 }

@@ -16,6 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def clustered(df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Range-partition and sort rows on ``cluster_by`` so each written file covers a
+    narrow, disjoint range and Parquet min/max statistics let filters skip files."""
+    return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -80,7 +86,7 @@ class TableStore:
         version = (taken[-1] + 1) if taken else 1
         path = f"{self.root}/{name}/v={version:06d}"
         if cluster_by:
-            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+            df = clustered(df, cluster_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

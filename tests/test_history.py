@@ -97,3 +97,23 @@ def test_hot_key_split_gives_same_history(spark):
     assert normalized([tuple(r) for r in split.collect()]) == normalized([tuple(r) for r in plain.collect()])
     from retailflow.operators.sequence import needs_split
     assert needs_split(df, ["k"], partitions=8)
+
+
+def test_ultimate_parents_against_walk(spark):
+    from retailflow.operators.hierarchy import ultimate_parents
+
+    # made-up account tree: chains, a missing parent, a two-node cycle and a node under the cycle
+    edges = {"r1": None, "a": "r1", "b": "a", "c": "b", "d": "c", "e": "d", "f": "e", "g": "f", "h": "g",
+             "r2": "gone", "x": "r2", "c1": "c2", "c2": "c1", "u": "c1"}
+    nodes = spark.createDataFrame(list(edges.items()), "id string, parent_id string")
+    got = {r.id: (r.ultimate_parent_id, r.depth) for r in ultimate_parents(nodes, "id", "parent_id").collect()}
+    want = {}
+    for node in edges:
+        seen, cur, depth = set(), node, 0
+        while edges.get(cur) in edges and cur not in seen:
+            seen.add(cur)
+            cur, depth = edges[cur], depth + 1
+        if edges.get(cur) not in edges and cur not in seen:
+            want[node] = (cur, depth)
+    assert got == want
+    assert "c1" not in got and "u" not in got and got["h"] == ("r1", 8) and got["x"] == ("r2", 1)
