@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.jobs.layers import Layers
 from retailflow.plans import analysis, checks
+from retailflow.plans.silver import TRANSACTION_RULES, transaction_rows
 from retailflow.sources import feeds
 
 # Instants used by the point-in-time reports.
@@ -89,3 +90,14 @@ def open_opportunities_by_deal_size(spark: SparkSession, source_dir: str) -> Dat
 def sales_vs_stock_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     return analysis.sales_vs_stock_by_product(lay.fact_sales, lay.silver_inventory)
+
+
+def rule_failures_by_ingest_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction rule failures per ingestion day, for data-quality trend charts."""
+    typed = transaction_rows(Layers(spark, source_dir).bronze_transactions, keep=("_ingestion_timestamp",))
+    return checks.rule_failures_by_day(typed, TRANSACTION_RULES)
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product version's list price next to the previous version's."""
+    return checks.product_price_changes(Layers(spark, source_dir).product_history)

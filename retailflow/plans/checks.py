@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.columns import normalize_key, parse_timestamp
 from retailflow.operators.history import END_AT, START_AT, interval_checks, latest_per_key
+from retailflow.operators.quality import Rule
+from retailflow.operators.sequence import needs_split, with_neighbor
 from retailflow.plans.silver import OPPORTUNITY_STAGES, PAYMENT_MODES
 from retailflow.sources.feeds import POS_BUSINESS_COLUMNS
 
@@ -155,3 +157,39 @@ def history_integrity_check(product_history: DataFrame, account_history: DataFra
         F.lit("account_history").alias("table_name"), "check_name", "violation_count"
     )
     return product.unionByName(account)
+
+
+def rule_failures_by_day(typed: DataFrame, rules: Sequence[Rule], day: str = "_ingestion_timestamp") -> DataFrame:
+    """Rows and rule failures per ingestion day, one row per (day, rule).
+
+    A trend of each rule's failures shows when a source started sending bad
+    values; it is one aggregation, partial per day before the shuffle.
+    """
+    daily = typed.groupBy(F.to_date(day).alias("ingest_date")).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(r.failed()).alias(f"__f{i}") for i, r in enumerate(rules)],
+    )
+    return daily.select("ingest_date", F.inline(F.array(*[
+        F.struct(F.lit(r.name).alias("rule_name"), F.lit(r.action).alias("action"),
+                 F.col("__rows").alias("row_count"), F.col(f"__f{i}").alias("failed_count"))
+        for i, r in enumerate(rules)
+    ])))
+
+
+def product_price_changes(product_history: DataFrame) -> DataFrame:
+    """List price of each catalog version next to the previous version's price.
+
+    Versions of one raw product id are taken in start order; the first has no
+    previous price. Prices are rounded to decimal(10,2) as in the silver table.
+    """
+    versions = product_history.select(
+        "product_id", F.col(START_AT).alias("start_at"), F.col(END_AT).alias("end_at"),
+        F.col("unit_price").try_cast("decimal(10,2)").alias("unit_price"),
+    )
+    split = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions")) if needs_split(versions, ["product_id"]) else None
+    paired = with_neighbor(versions, ["product_id"], ["start_at"], ["unit_price"], "previous", "previous_", split)
+    return paired.select(
+        "product_id", "start_at", "end_at", "unit_price",
+        F.col("previous_unit_price"),
+        (F.col("unit_price") - F.col("previous_unit_price")).alias("price_change"),
+    )

@@ -516,6 +516,27 @@ SELECT w.top AS ultimate_parent_id, COUNT(*) AS account_count, CAST(MAX(w.depth)
        CAST(SUM(r.revenue) AS DECIMAL(22,2)) AS total_revenue
 FROM walk w LEFT JOIN rev r ON w.id = r.customer_id GROUP BY w.top"""
 
+RULE_FAILURES_BY_INGEST_DAY_SQL = _with(SILVER_TRANSACTIONS_CTE) + """SELECT CAST(_ingestion_timestamp AS DATE) AS ingest_date,
+  r.rule_name, r.action, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE r.failed) AS failed_count
+FROM tx, LATERAL (VALUES
+  ('non_null_transaction_id', 'drop', NOT coalesce(transaction_id IS NOT NULL, false)),
+  ('non_null_product_id', 'drop', NOT coalesce(product_id IS NOT NULL, false)),
+  ('valid_quantity', 'warn', NOT coalesce(quantity > 0, false)),
+  ('valid_selling_price', 'warn', NOT coalesce(selling_price >= 0, false)),
+  ('valid_discount_amount', 'warn', NOT coalesce(discount_amount >= 0, false)),
+  ('valid_payment_mode', 'warn', NOT coalesce(payment_mode IN ('UPI','Card','Cash','Net Banking'), false))
+) r(rule_name, action, failed)
+GROUP BY 1, 2, 3"""
+
+PRODUCT_PRICE_CHANGES_SQL = _with(PRODUCT_HISTORY_CTE) + """SELECT product_id, __START_AT AS start_at, __END_AT AS end_at,
+  TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS unit_price,
+  lag(TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2))) OVER (PARTITION BY product_id ORDER BY __START_AT)
+    AS previous_unit_price,
+  TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2))
+    - lag(TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2))) OVER (PARTITION BY product_id ORDER BY __START_AT)
+    AS price_change
+FROM ph"""
+
 ORACLE_SQL = {
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
     "revenue_by_segment": REVENUE_BY_SEGMENT_SQL,
@@ -568,4 +589,6 @@ ORACLE_SQL = {
     "metric_by_dimension": METRIC_BY_DIMENSION_SQL,
     "quality_report_all": QUALITY_REPORT_ALL_SQL,
     "account_hierarchy_rollup": ACCOUNT_HIERARCHY_ROLLUP_SQL,
+    "rule_failures_by_ingest_day": RULE_FAILURES_BY_INGEST_DAY_SQL,
+    "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
 }
