@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailflow.functions.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, dim_calendar
 from retailflow.plans import gold, silver
 from retailflow.plans.metrics import MetricModel
+from retailflow.session import ensure_utc
 from retailflow.sources import feeds
 
 
@@ -28,6 +29,7 @@ class Layers:
         calendar_end: dt.date = DEFAULT_CALENDAR_END,
         bronze_transactions: DataFrame | None = None,
     ):
+        ensure_utc(spark)
         self.spark = spark
         self.source_dir = source_dir
         self.run_time = run_time

@@ -142,6 +142,14 @@ class _LazyTables(dict):
         return value
 
 
+def _sized(source: str, table: DataFrame) -> DataFrame:
+    """Broadcast the calendar: one row per day of its range, a size fixed by the
+    range rather than by the data. Customer and product dimensions grow with
+    the business, so their join strategy is left to adaptive execution, which
+    broadcasts them only when their measured size is under the threshold."""
+    return F.broadcast(table) if source == CALENDAR else table
+
+
 class MetricModel:
     """Measures and dimensions bound to one fact and its dimension tables.
 
@@ -173,7 +181,7 @@ class MetricModel:
             table = self.tables[source].select(
                 key, *[F.col(d.column).alias(d.key) for d in wanted if d.key != key]
             )
-            rows = rows.join(table, key, "left")
+            rows = rows.join(_sized(source, table), key, "left")
         return rows
 
     # -- requests --------------------------------------------------------
@@ -214,7 +222,7 @@ class MetricModel:
             if wanted:
                 key = JOIN_KEYS[source]
                 table = self.tables[source].select(key, *[F.col(d.column).alias(f"__d_{d.key}") for d in wanted])
-                rows = rows.join(table, key, "left")
+                rows = rows.join(_sized(source, table), key, "left")
         product_dims = [d for d in dims if d.source == PRODUCT]
 
         def entry(name: str, value: Column) -> Column:

@@ -46,6 +46,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run in UTC: feed timestamps are UTC and dates are cut at UTC midnight."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from retailflow.session import ensure_utc
+
 POS_TRANSACTIONS = "pos_transactions"
 POS_LANDING = "pos_landing"
 PRODUCT_CHANGES = "product_changes"
@@ -55,7 +57,8 @@ def feed_path(source_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Batch read of one feed table."""
+    """Batch read of one feed table (the session is pinned to UTC: feed times are UTC)."""
+    ensure_utc(spark)
     return spark.read.parquet(feed_path(source_dir, name))
 
 
@@ -86,6 +89,7 @@ def stream_feed(
     table), so new files appended to the table are picked up once each.
     """
     schema = schema or read_feed(spark, source_dir, name).schema
+    ensure_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
