@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailflow.jobs.warehouse import Warehouse
+from retailflow.jobs.warehouse import Warehouse, run_together
 from retailflow.plans import reports
 from retailflow.session import new_work_dir
 from retailflow.sources import feeds
@@ -57,12 +57,11 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse.build_all_silver()
     warehouse.build_all_gold()
     model = warehouse.layers.model
-    F_ = F.col
     datasets = {
         "kpi_summary": ("kpi", reports.kpi_summary(model)),
         "revenue_by_month": ("revenue", reports.revenue_by_month(model)),
-        "revenue_by_quarter": ("revenue", reports.revenue_by(model, "quarter", [F_("quarter").asc_nulls_last()])),
-        "revenue_daily": ("revenue", reports.revenue_by(model, "transaction_date", [F_("transaction_date").asc_nulls_last()])),
+        "revenue_by_quarter": ("revenue", reports.revenue_by(model, "quarter", [F.col("quarter").asc_nulls_last()])),
+        "revenue_daily": ("revenue", reports.revenue_by(model, "transaction_date", [F.col("transaction_date").asc_nulls_last()])),
         "revenue_by_category": ("product", reports.revenue_by(model, "category")),
         "revenue_by_segment": ("product", reports.revenue_by(model, "product_segment")),
         "top_products": ("product", reports.top_products(model)),
@@ -75,14 +74,11 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         "weekend_vs_weekday": ("transaction", reports.revenue_by(model, "is_weekend")),
     }
     store = TableStore(spark, f"{root}/dashboard")
-    rows = []
-    for name in DASHBOARD_DATASETS:
-        section, df = datasets[name]
-        written = store.write(name, df)
-        rows.append((name, section, store.location(name), written))
+    written = run_together([lambda n=name: store.write(n, datasets[n][1]) for name in DASHBOARD_DATASETS])
+    rows = [(name, datasets[name][0], store.location(name), df) for name, df in zip(DASHBOARD_DATASETS, written)]
     summary = None
-    for name, section, location, written in rows:
-        part = written.agg(F.count(F.lit(1)).alias("row_count")).select(
+    for name, section, location, table in rows:
+        part = table.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("dataset"), F.lit(section).alias("section"),
             "row_count", F.lit(location).alias("location"),
         )

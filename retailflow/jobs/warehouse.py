@@ -10,6 +10,9 @@ last written table, not from the raw feeds.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +52,18 @@ _LAYER_FEED_ATTR = {
 }
 
 
+def run_together(steps: Iterable[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure.
+
+    Tables of one layer do not depend on each other, so their jobs can share
+    the cluster; the next layer starts only after every step returned.
+    """
+    steps = list(steps)
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(len(steps), 1))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class Warehouse:
     def __init__(
         self,
@@ -76,8 +91,7 @@ class Warehouse:
         return self._pin(attr, written)
 
     def land_all_feeds(self) -> None:
-        for name in _BRONZE_FEEDS:
-            self.land_change_feed(name)
+        run_together([lambda n=name: self.land_change_feed(n) for name in _BRONZE_FEEDS])
 
     # -- silver ----------------------------------------------------------
     def build_history(self, name: str) -> DataFrame:
@@ -100,12 +114,14 @@ class Warehouse:
         return self._pin(_SILVER_ATTR[table], written)
 
     def build_all_silver(self) -> None:
-        if "product_history" not in self.layers.__dict__:
-            self.build_history("product_history")
-        if "account_history" not in self.layers.__dict__:
-            self.build_history("account_history")
+        run_together([
+            lambda h=name: self.build_history(h)
+            for name in ("product_history", "account_history") if name not in self.layers.__dict__
+        ])
+        # Plans that several builds share are created before the threads start.
         for table in SILVER_TABLES:
-            self.build_silver(table)
+            self.layers.rows_before_drops(table)
+        run_together([lambda t=table: self.build_silver(t) for table in SILVER_TABLES])
 
     def quality_report(self) -> DataFrame:
         """Counts of all rules of the silver tables written so far."""
@@ -124,14 +140,16 @@ class Warehouse:
 
     def build_all_gold(self) -> None:
         for table in GOLD_TABLES:
-            self.build_gold(table)
+            getattr(self.layers, table)
+        run_together([lambda t=table: self.build_gold(t) for table in GOLD_TABLES])
 
     # -- everything --------------------------------------------------------
     def refresh(self) -> DataFrame:
         """Land feeds, rebuild silver, then gold; one row per rebuilt table with its count.
 
-        Each step runs only after the previous one returned: a failure raises
-        and stops the later steps.
+        Each layer starts only after every table of the previous layer was
+        written; a failure raises and stops the later layers. Tables within
+        a layer are written as concurrent jobs.
         """
         self.land_all_feeds()
         self.build_all_silver()
