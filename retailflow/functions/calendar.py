@@ -61,6 +61,6 @@ def dim_calendar(
     start: dt.date = DEFAULT_CALENDAR_START,
     end: dt.date = DEFAULT_CALENDAR_END,
 ) -> DataFrame:
-    """Calendar dimension for ``start``..``end``; ``date_key`` is unique."""
+    """Calendar dimension for ``start``..``end`` in date order; ``date_key`` is unique."""
     spine = date_spine(spark, start, end)
-    return spine.select(*calendar_attributes(F.col("full_date")))
+    return spine.select(*calendar_attributes(F.col("full_date"))).orderBy("full_date")

@@ -29,6 +29,25 @@ GOLD_TABLES = ("dim_customer", "dim_product", "dim_calendar", "fact_sales")
 # Physical layout: products are clustered by the columns reports filter on.
 CLUSTER_BY = {"product_catalog": ("category", "product_segment")}
 
+# What each written table holds, stored with it.
+TABLE_COMMENTS = {
+    "bronze_product_changes": "Product catalog database change feed as received",
+    "bronze_account_changes": "CRM account extract as received",
+    "bronze_opportunity_changes": "CRM opportunity extract as received",
+    "bronze_inventory_changes": "Stock database change feed as received",
+    "product_history": "Every version of each product with validity bounds",
+    "account_history": "Every version of each CRM account with validity bounds",
+    "transactions": "Typed and validated point-of-sale rows with gross and net amounts",
+    "product_catalog": "Cleaned product versions with price segment and active flag, clustered by category and segment",
+    "account": "Cleaned CRM account versions with active flag",
+    "opportunity": "Latest version of each CRM opportunity with deal size",
+    "inventory": "Current stock row of each inventory record with stock status",
+    "dim_customer": "Current, non-deleted customers with billing geography",
+    "dim_product": "Active product versions",
+    "dim_calendar": "One row per calendar day with day, week, month, quarter and weekend attributes",
+    "fact_sales": "Clean sales with resolved customer and integer date key",
+}
+
 # Layers attribute holding each silver table.
 _SILVER_ATTR = {
     "transactions": "silver_transactions",
@@ -87,7 +106,7 @@ class Warehouse:
     def land_change_feed(self, name: str) -> DataFrame:
         """Land a database or CRM change feed in bronze as it was received."""
         attr = _LAYER_FEED_ATTR[name]
-        written = self.store.write(f"bronze_{name}", getattr(self.layers, attr))
+        written = self.store.write(f"bronze_{name}", getattr(self.layers, attr), comment=TABLE_COMMENTS[f"bronze_{name}"])
         return self._pin(attr, written)
 
     def land_all_feeds(self) -> None:
@@ -96,7 +115,7 @@ class Warehouse:
     # -- silver ----------------------------------------------------------
     def build_history(self, name: str) -> DataFrame:
         """Write a type-2 history ('product_history' or 'account_history')."""
-        written = self.store.write(name, getattr(self.layers, name))
+        written = self.store.write(name, getattr(self.layers, name), comment=TABLE_COMMENTS[name])
         return self._pin(name, written)
 
     def build_silver(self, table: str) -> DataFrame:
@@ -109,7 +128,7 @@ class Warehouse:
             rows = clustered(rows, CLUSTER_BY[table])
         observed, observation = observe_rules(rows, rules, f"quality_{table}_{id(self)}")
         kept = apply_drop_rules(observed, rules)
-        written = self.store.write(table, kept)
+        written = self.store.write(table, kept, comment=TABLE_COMMENTS[table])
         self.quality[table] = observed_report(self.spark, observation, rules, table)
         return self._pin(_SILVER_ATTR[table], written)
 
@@ -135,7 +154,7 @@ class Warehouse:
 
     # -- gold ------------------------------------------------------------
     def build_gold(self, table: str) -> DataFrame:
-        written = self.store.write(table, getattr(self.layers, table))
+        written = self.store.write(table, getattr(self.layers, table), comment=TABLE_COMMENTS[table])
         return self._pin(table, written)
 
     def build_all_gold(self) -> None:

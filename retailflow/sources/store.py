@@ -11,6 +11,7 @@ forbids.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +76,13 @@ class TableStore:
         df: DataFrame,
         cluster_by: Sequence[str] | None = None,
         partition_by: Sequence[str] | None = None,
+        comment: str | None = None,
     ) -> DataFrame:
         """Replace table ``name`` with ``df`` and return a read of the new version.
 
+        ``comment`` is stored with the version in ``_table.json`` (name,
+        comment and column types); Parquet readers skip files starting with ``_``.
+
         ``cluster_by`` range-partitions and sorts the rows on those columns, so
         each file covers a narrow, disjoint range and Parquet min/max statistics
         let filters on them skip files.
@@ -91,8 +96,35 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if comment is not None:
+            self._write_text(f"{path}/_table.json", json.dumps({
+                "name": name, "comment": comment,
+                "columns": [[f.name, f.dataType.simpleString()] for f in df.schema.fields],
+            }))
         return self.spark.read.parquet(path)
 
+    def comment(self, name: str) -> str | None:
+        """The comment stored with the newest version of ``name``, if any."""
+        fs, p = self._fs_path(f"{self.location(name)}/_table.json")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return json.loads(text).get("comment")
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs_path(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` as a new part of table ``name``'s newest version folder."""
         path = self.location(name) if self.exists(name) else f"{self.root}/{name}/v={1:06d}"

@@ -107,3 +107,18 @@ def test_product_catalog_price_rules(spark):
         "__START_AT timestamp, __END_AT timestamp")
     out = silver.silver_product_catalog(history).collect()
     assert [(r.product_id, r.unit_price, r.product_segment) for r in out] == [("P1", Decimal("50000.00"), "PREMIUM")]
+
+
+def test_written_tables_carry_comments(spark, sf001):
+    from retailflow.jobs.warehouse import TABLE_COMMENTS, Warehouse
+    from retailflow.session import new_work_dir
+
+    wh = Warehouse(spark, sf001, root=new_work_dir(spark, "test_comments"))
+    wh.build_history("product_history")
+    wh.build_silver("product_catalog")
+    assert wh.store.comment("product_catalog") == TABLE_COMMENTS["product_catalog"]
+    # clustered layout: files hold disjoint category ranges
+    files = wh.store.read("product_catalog").select("category", F.input_file_name().alias("f"))
+    ranges = sorted((r[1], r[2]) for r in files.groupBy("f").agg(F.min("category"), F.max("category")).collect()
+                    if r[1] is not None)
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
