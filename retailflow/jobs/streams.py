@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.jobs.layers import Layers
+from retailflow.operators.quality import apply_drop_rules
 from retailflow.plans import gold, silver
-from retailflow.plans.incremental import daily_totals, refresh_fact, restated_days, upsert_current
+from retailflow.plans.incremental import refresh_fact, restated_days_since, upsert_current
 from retailflow.session import new_work_dir
 from retailflow.sources import feeds
 from retailflow.sources.store import TableStore
@@ -46,12 +47,12 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrival_restatement(spark: SparkSession, source_dir: str, cutoff: dt.datetime = LAST_REFRESH) -> DataFrame:
-    """Daily figures that rows ingested after ``cutoff`` changed."""
+    """Daily figures that rows ingested after ``cutoff`` changed (one scan of bronze)."""
     lay = Layers(spark, source_dir)
-    bronze = lay.bronze_transactions
-    before = silver.silver_transactions(bronze.filter(F.col("_ingestion_timestamp") < F.lit(cutoff)))
-    everything = lay.silver_transactions
-    return restated_days(daily_totals(before), daily_totals(everything))
+    rows = apply_drop_rules(
+        silver.transaction_rows(lay.bronze_transactions, keep=("_ingestion_timestamp",)), silver.TRANSACTION_RULES
+    )
+    return restated_days_since(rows, cutoff)
 
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str, cutoff: dt.datetime = LAST_REFRESH) -> DataFrame:
@@ -70,13 +71,13 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, cutoff: dt.da
     # State as the refresh at the cutoff left it.
     old_sales = store.write("silver_transactions", silver.silver_transactions(bronze.filter(F.col("_ingestion_timestamp") < at)))
     old_state = store.write("opportunity_state", silver.opportunity_state(changes.filter(F.col("LastModifiedDate") < at)))
-    old_opportunity = silver.apply_drop_rules(silver.opportunity_rows(old_state), silver.OPPORTUNITY_RULES)
+    old_opportunity = apply_drop_rules(silver.opportunity_rows(old_state), silver.OPPORTUNITY_RULES)
     stored_fact = store.write("fact_sales", gold.fact_sales(old_sales, old_opportunity))
 
     # The increment.
     new_sales = silver.silver_transactions(bronze.filter(F.col("_ingestion_timestamp") >= at))
     batch = changes.filter((F.col("LastModifiedDate") >= at) & F.col("Id").isNotNull()).select(*old_state.columns)
     new_state = store.write("opportunity_state", upsert_current(old_state, batch, ["Id"], ["LastModifiedDate"]))
-    new_opportunity = silver.apply_drop_rules(silver.opportunity_rows(new_state), silver.OPPORTUNITY_RULES)
+    new_opportunity = apply_drop_rules(silver.opportunity_rows(new_state), silver.OPPORTUNITY_RULES)
     refreshed = refresh_fact(stored_fact, old_sales, new_sales, old_opportunity, new_opportunity, gold.fact_sales)
     return store.write("fact_sales", refreshed)
