@@ -144,10 +144,14 @@ class Layers:
         )
 
     def rows_before_drops(self, table: str) -> DataFrame:
-        return {
-            "transactions": self.transaction_rows,
-            "product_catalog": self.product_rows,
-            "account": self.account_rows,
-            "opportunity": self.opportunity_rows,
-            "inventory": self.inventory_rows,
-        }[table]
+        """Rows of silver table ``table`` before its drop rules (built only for that table)."""
+        return getattr(self, _ROWS_BEFORE_DROPS[table])
+
+
+_ROWS_BEFORE_DROPS = {
+    "transactions": "transaction_rows",
+    "product_catalog": "product_rows",
+    "account": "account_rows",
+    "opportunity": "opportunity_rows",
+    "inventory": "inventory_rows",
+}
