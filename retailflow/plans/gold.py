@@ -117,7 +117,8 @@ def sales_star_detail(
     """Every fact row with customer, product and calendar attributes (left joins)."""
     c = customers.select("customer_id", "customer_name", "city", "state")
     p = products.select("product_id", "product_name", "category", "product_segment")
-    d = calendar.select("date_key", "full_date", "month_name", "quarter", "year", "is_weekend")
+    # The calendar has one row per day of its range, a size fixed by the range.
+    d = F.broadcast(calendar.select("date_key", "full_date", "month_name", "quarter", "year", "is_weekend"))
     joined = (
         fact.join(c, "customer_id", "left")
         .join(p, "product_id", "left")

@@ -32,6 +32,8 @@ def write(path, lines):
 def test_ingest_once_rescue_and_restart(spark):
     root = tempfile.mkdtemp(prefix="run-")
     land, bronze, ckpt = f"{root}/landing", f"{root}/bronze", f"{root}/ckpt"
+    # Made-up sales lines; the last three are malformed on purpose (text in
+    # quantity, a missing field, an extra field).
     write(f"{land}/a.csv", [
         HEADER,
         "TX1,Deal A,P1,S1,3,1.5,,05-Jan-2026 01.02.03 PM,UPI,Store",
