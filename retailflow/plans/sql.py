@@ -537,6 +537,43 @@ PRODUCT_PRICE_CHANGES_SQL = _with(PRODUCT_HISTORY_CTE) + """SELECT product_id, _
     AS price_change
 FROM ph"""
 
+# Tables whose jobs add a run-time column: these statements state every other
+# column, and tests compare them with the job's output without that column.
+SILVER_TRANSACTIONS_SQL = _with(SILVER_TRANSACTIONS_CTE) + """SELECT transaction_id, opportunity_name, product_id,
+  store_id, quantity, selling_price, discount_amount, gross_amount, net_sales_amount, transaction_timestamp,
+  transaction_date, payment_mode, sales_channel FROM st"""
+
+SILVER_PRODUCT_CATALOG_SQL = _with(SILVER_PRODUCT_CTE) + """SELECT product_id, product_name, category, subcategory,
+  brand, unit_price, supplier_name, launch_date, updated_at, product_segment, start_at, end_at, is_active FROM sp"""
+
+DIM_PRODUCT_SQL = _with(SILVER_PRODUCT_CTE) + """SELECT product_id, product_name, category, subcategory, brand,
+  product_segment, unit_price, supplier_name, launch_date, updated_at FROM dp"""
+
+SILVER_INVENTORY_SQL = _with(INVENTORY_CTE) + "SELECT * FROM si"
+
+SILVER_OPPORTUNITY_SQL = _with(OPPORTUNITY_CTE) + """SELECT Id AS id, AccountId AS account_id, IsDeleted AS is_deleted,
+  IsClosed AS is_closed, IsWon AS is_won, Name AS name, StageName AS stage_name, ForecastCategory AS forecast_category,
+  Type AS opportunity_type, LeadSource AS lead_source, Amount AS amount, Probability AS probability,
+  CASE WHEN Amount IS NULL THEN NULL WHEN Amount > 100000 THEN 'ENTERPRISE' WHEN Amount > 25000 THEN 'MID_MARKET'
+       ELSE 'SMALL' END AS deal_size,
+  CloseDate AS close_date, CreatedDate AS created_date, LastModifiedDate AS last_modified_date FROM opp"""
+
+DIM_CUSTOMER_SQL = _with(ACCOUNT_HISTORY_CTE) + f"""SELECT Id AS customer_id, {_title('Name')} AS customer_name,
+  Type AS customer_type, BillingCity AS city, BillingState AS state, BillingCountry AS country,
+  BillingStateCode AS billing_state_code, BillingCountryCode AS billing_country_code, Industry AS industry,
+  AnnualRevenue AS annual_revenue, NumberOfEmployees AS number_of_employees, Description AS description,
+  Phone AS phone, Website AS website, CreatedDate AS created_date
+FROM ah WHERE __END_AT IS NULL AND IsDeleted = false"""
+
+RUN_TIME_TABLE_SQL = {
+    "silver_transactions": (SILVER_TRANSACTIONS_SQL, "processed_at"),
+    "silver_product_catalog": (SILVER_PRODUCT_CATALOG_SQL, "processed_at"),
+    "silver_inventory": (SILVER_INVENTORY_SQL, "processed_at"),
+    "silver_opportunity": (SILVER_OPPORTUNITY_SQL, "processed_at"),
+    "dim_product": (DIM_PRODUCT_SQL, "gold_processed_at"),
+    "dim_customer": (DIM_CUSTOMER_SQL, "gold_processed_at"),
+}
+
 ORACLE_SQL = {
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
     "revenue_by_segment": REVENUE_BY_SEGMENT_SQL,
