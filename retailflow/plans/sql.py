@@ -565,7 +565,20 @@ DIM_CUSTOMER_SQL = _with(ACCOUNT_HISTORY_CTE) + f"""SELECT Id AS customer_id, {_
   Phone AS phone, Website AS website, CreatedDate AS created_date
 FROM ah WHERE __END_AT IS NULL AND IsDeleted = false"""
 
+SILVER_ACCOUNT_SQL = _with(ACCOUNT_HISTORY_CTE) + f"""SELECT Id AS id, IsDeleted AS is_deleted,
+  {_title('Name')} AS customer_name, Type AS customer_type, ParentId AS parent_id, Industry AS industry,
+  AnnualRevenue AS annual_revenue, NumberOfEmployees AS number_of_employees, Description AS description,
+  BillingStreet AS billing_street, BillingCity AS billing_city, BillingState AS billing_state,
+  BillingStateCode AS billing_state_code, BillingPostalCode AS billing_postal_code, BillingCountry AS billing_country,
+  BillingCountryCode AS billing_country_code, ShippingStreet AS shipping_street, ShippingCity AS shipping_city,
+  ShippingState AS shipping_state, ShippingStateCode AS shipping_state_code,
+  ShippingPostalCode AS shipping_postal_code, ShippingCountry AS shipping_country,
+  ShippingCountryCode AS shipping_country_code, Phone AS phone, Website AS website, CreatedDate AS created_date,
+  LastModifiedDate AS last_modified_date, __START_AT AS start_at, __END_AT AS end_at, __END_AT IS NULL AS is_active
+FROM ah"""
+
 RUN_TIME_TABLE_SQL = {
+    "silver_account": (SILVER_ACCOUNT_SQL, "processed_at"),
     "silver_transactions": (SILVER_TRANSACTIONS_SQL, "processed_at"),
     "silver_product_catalog": (SILVER_PRODUCT_CATALOG_SQL, "processed_at"),
     "silver_inventory": (SILVER_INVENTORY_SQL, "processed_at"),
