@@ -587,6 +587,22 @@ RUN_TIME_TABLE_SQL = {
     "dim_customer": (DIM_CUSTOMER_SQL, "gold_processed_at"),
 }
 
+def _integrity(table: str, source: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, 'overlap' AS check_name, (
+  SELECT COUNT(*) FROM (SELECT *, row_number() OVER () AS rid FROM {source} WHERE __END_AT IS NULL OR __END_AT > __START_AT) a
+  JOIN (SELECT *, row_number() OVER () AS rid FROM {source} WHERE __END_AT IS NULL OR __END_AT > __START_AT) b
+    ON a.{key} = b.{key} AND a.rid < b.rid
+   AND a.__START_AT < coalesce(b.__END_AT, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+   AND b.__START_AT < coalesce(a.__END_AT, TIMESTAMPTZ '9999-12-31 00:00:00+00')) AS violation_count
+UNION ALL SELECT '{table}', 'multiple_open', (SELECT COUNT(*) FROM (
+  SELECT {key} FROM {source} WHERE __END_AT IS NULL GROUP BY {key} HAVING COUNT(*) > 1))
+UNION ALL SELECT '{table}', 'empty_interval', (SELECT COUNT(*) FROM {source} WHERE __END_AT <= __START_AT)"""
+
+
+HISTORY_INTEGRITY_CHECK_SQL = _with(PRODUCT_HISTORY_CTE, ACCOUNT_HISTORY_CTE) + (
+    _integrity("product_history", "ph", "product_id") + "\nUNION ALL\n" + _integrity("account_history", "ah", "Id")
+)
+
 ORACLE_SQL = {
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
     "revenue_by_segment": REVENUE_BY_SEGMENT_SQL,
@@ -640,5 +656,6 @@ ORACLE_SQL = {
     "quality_report_all": QUALITY_REPORT_ALL_SQL,
     "account_hierarchy_rollup": ACCOUNT_HIERARCHY_ROLLUP_SQL,
     "rule_failures_by_ingest_day": RULE_FAILURES_BY_INGEST_DAY_SQL,
+    "history_integrity_check": HISTORY_INTEGRITY_CHECK_SQL,
     "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
 }
