@@ -43,9 +43,8 @@ class Layers:
     # -- bronze ----------------------------------------------------------
     @cached_property
     def bronze_transactions(self) -> DataFrame:
-        if self._bronze is not None:
-            return self._bronze
-        return feeds.spread(self.feed(feeds.POS_TRANSACTIONS))
+        source = self._bronze if self._bronze is not None else self.feed(feeds.POS_TRANSACTIONS)
+        return feeds.spread(source)
 
     @cached_property
     def product_changes(self) -> DataFrame:
