@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.operators.sequence import needs_split, with_neighbor
+from retailflow.operators.sequence import needs_split, running_sum_before, with_neighbor
 
 START_AT = "__START_AT"
 END_AT = "__END_AT"
@@ -127,7 +127,8 @@ def interval_checks(
 
     * ``overlap`` - pairs of versions of one key whose ``[start, end)`` intersect
       (an open end is infinite). Counted with a sweep over start and end events
-      per key, so no pairs are materialised.
+      per key (a running count of open versions), so no pairs are materialised;
+      a hot key's events are split into range segments.
     * ``multiple_open`` - keys with more than one open version.
     * ``empty_interval`` - versions with ``end <= start``.
     """
@@ -137,8 +138,9 @@ def interval_checks(
         *keys, F.col(end_col).alias("__t"), F.lit(-1).alias("__kind")
     )
     # Ends sort before starts at the same instant: [a, t) and [t, b) do not meet.
-    w = Window.partitionBy(*keys).orderBy("__t", "__kind").rowsBetween(Window.unboundedPreceding, -1)
-    sweep = starts.unionByName(ends).withColumn("__open_before", F.coalesce(F.sum("__kind").over(w), F.lit(0)))
+    events = starts.unionByName(ends)
+    split = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) if needs_split(events, keys) else None
+    sweep = running_sum_before(events, keys, ["__t", "__kind"], "__kind", "__open_before", split)
     overlap = sweep.filter(F.col("__kind") == 1).agg(
         F.coalesce(F.sum("__open_before"), F.lit(0)).cast("bigint").alias("violation_count")
     ).select(F.lit("overlap").alias("check_name"), "violation_count")

@@ -84,3 +84,35 @@ def with_neighbor(
             for c in columns
         ],
     )
+
+
+def running_sum_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    alias: str,
+    split_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over earlier rows of the same key (0 for the first).
+
+    The split form sums within each range segment and adds the totals of the
+    key's earlier segments, taken from a one-row-per-segment table.
+    """
+    if not split_partitions:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(alias, F.coalesce(F.sum(value).over(w), F.lit(0)))
+
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(split_partitions, *keys, *order)
+        .withColumn("__seg", F.spark_partition_id())
+        .checkpoint()
+    )
+    w = Window.partitionBy(*keys, "__seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    totals = ranged.groupBy(*keys, "__seg").agg(F.sum(value).alias("__total"))
+    earlier = Window.partitionBy(*keys).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "__seg", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
+    joined = local.join(offsets, [*keys, "__seg"], "left")
+    return joined.select(*df.columns, (F.col("__local") + F.col("__offset")).alias(alias))

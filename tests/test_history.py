@@ -117,3 +117,14 @@ def test_ultimate_parents_against_walk(spark):
             want[node] = (cur, depth)
     assert got == want
     assert "c1" not in got and "u" not in got and got["h"] == ("r1", 8) and got["x"] == ("r2", 1)
+
+
+def test_running_sum_split_equals_plain(spark):
+    from retailflow.operators.sequence import running_sum_before
+
+    rng = random.Random(3)
+    rows = [("hot", i, rng.choice([1, -1])) for i in range(2000)] + [(k, i, 1) for k in "xyz" for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    plain = running_sum_before(df, ["k"], ["t"], "v", "s")
+    split = running_sum_before(df, ["k"], ["t"], "v", "s", split_partitions=8)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
