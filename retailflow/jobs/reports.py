@@ -21,72 +21,89 @@ def _model(spark: SparkSession, source_dir: str):
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline row: revenue, transactions, units, discount, average value, unique customers and products."""
     return reports.kpi_summary(_model(spark, source_dir))
 
 
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per calendar month name, in month order."""
     return reports.revenue_by_month(_model(spark, source_dir))
 
 
 def revenue_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per calendar quarter."""
     return reports.revenue_by(_model(spark, source_dir), "quarter", [F.col("quarter").asc_nulls_last()])
 
 
 def revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per calendar day."""
     return reports.revenue_by(
         _model(spark, source_dir), "transaction_date", [F.col("transaction_date").asc_nulls_last()]
     )
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per product category."""
     return reports.revenue_by(_model(spark, source_dir), "category")
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per product price segment."""
     return reports.revenue_by(_model(spark, source_dir), "product_segment")
 
 
 def revenue_by_customer_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per customer type."""
     return reports.revenue_by(_model(spark, source_dir), "customer_type")
 
 
 def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per customer billing city."""
     return reports.revenue_by(_model(spark, source_dir), "city")
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per customer billing state."""
     return reports.revenue_by(_model(spark, source_dir), "state")
 
 
 def revenue_by_payment_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per payment mode as recorded."""
     return reports.revenue_by(_model(spark, source_dir), "payment_mode")
 
 
 def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per sales channel as recorded."""
     return reports.revenue_by(_model(spark, source_dir), "sales_channel")
 
 
 def weekend_vs_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions on weekend days versus weekdays."""
     return reports.revenue_by(_model(spark, source_dir), "is_weekend")
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue, ranked."""
     return reports.top_products(_model(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten resolved customers with the highest revenue, ranked."""
     return reports.top_customers(_model(spark, source_dir))
 
 
 def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, transactions and units per store, busiest first."""
     return reports.revenue_by_store(_model(spark, source_dir))
 
 
 def metric_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All eight measures at each of the seventeen dimensions, in one pass."""
     return _model(spark, source_dir).metric_by_dimension()
 
 
 def revenue_by_month_and_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, transactions and unique customers per month and category."""
     return _model(spark, source_dir).query(
         ("transaction_count", "total_revenue", "unique_customers"), by=["month_name", "category"]
     )
@@ -103,24 +120,29 @@ def metric_request(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of current products per price segment."""
     return reports.product_segment_counts(Layers(spark, source_dir).dim_product)
 
 
 def revenue_cumulative_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue of the year with its running total."""
     return reports.revenue_cumulative_daily(Layers(spark, source_dir).fact_sales)
 
 
 def returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Negative-quantity sales (returns) totalled per product category."""
     return reports.returns_by_category(_model(spark, source_dir))
 
 
 def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per month (HyperLogLog++), exact row counts."""
     return reports.approx_distinct_by(
         _model(spark, source_dir), "month_name", "customer_id", "approx_unique_customers"
     )
 
 
 def approx_unique_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct products sold per category (HyperLogLog++), exact row counts."""
     return reports.approx_distinct_by(
         _model(spark, source_dir), "category", "product_id", "approx_unique_products"
     )

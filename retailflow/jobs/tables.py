@@ -52,6 +52,7 @@ def account_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the CRM account extract, write its history and the cleaned account versions."""
     wh = _warehouse(spark, source_dir, "silver_account")
     wh.land_change_feed("account_changes")
     wh.build_history("account_history")
@@ -73,6 +74,7 @@ def silver_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the customer dimension: current, non-deleted accounts with billing geography."""
     wh = _warehouse(spark, source_dir, "dim_customer")
     wh.build_history("account_history")
     wh.build_silver("account")
@@ -80,6 +82,7 @@ def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the product dimension: active versions of the cleaned catalog."""
     wh = _warehouse(spark, source_dir, "dim_product")
     wh.build_history("product_history")
     wh.build_silver("product_catalog")
@@ -87,6 +90,7 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the sales fact: clean sales with customer resolved by opportunity name and a date key."""
     wh = _warehouse(spark, source_dir, "fact_sales")
     wh.build_silver("transactions")
     wh.build_silver("opportunity")
