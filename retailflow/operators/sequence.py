@@ -10,8 +10,8 @@ neighbouring segment, which comes from a small table holding one boundary row
 per segment. The segmented rows are checkpointed (to ``spark.checkpoint.dir``)
 because the sampled range bounds must be the same for both uses.
 
-``hot_key_share`` measures whether the split form is needed (one
-aggregation over the key columns only).
+``needs_split`` decides whether the split form is needed (one aggregation
+over the key columns only).
 """
 
 from __future__ import annotations
@@ -24,19 +24,23 @@ from pyspark.sql import functions as F
 from retailflow.session import checkpoint_root
 
 
-def hot_key_share(df: DataFrame, keys: Sequence[str]) -> float:
-    """Largest share of rows held by one key (0 for an empty frame)."""
+def largest_key(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """Rows of the largest key and rows in total (one aggregation over the key columns)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     row = counts.agg(F.max("n").alias("top"), F.sum("n").alias("total")).first()
     if not row or not row["total"]:
-        return 0.0
-    return float(row["top"]) / float(row["total"])
+        return 0, 0
+    return int(row["top"]), int(row["total"])
 
 
-def needs_split(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> bool:
-    """True when one key holds more rows than several shuffle partitions should."""
+def needs_split(
+    df: DataFrame, keys: Sequence[str], partitions: int | None = None, min_rows: int = 1_000_000
+) -> bool:
+    """True when one key holds more rows than several shuffle partitions should,
+    and enough rows (``min_rows``) that one task for it would be slow."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return hot_key_share(df, keys) * n > 4.0
+    top, total = largest_key(df, keys)
+    return top >= min_rows and top * n > 4 * total
 
 
 def with_neighbor(

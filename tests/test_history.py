@@ -96,7 +96,8 @@ def test_hot_key_split_gives_same_history(spark):
     split = scd2_history(*args, split_hot_keys=True)
     assert normalized([tuple(r) for r in split.collect()]) == normalized([tuple(r) for r in plain.collect()])
     from retailflow.operators.sequence import needs_split
-    assert needs_split(df, ["k"], partitions=8)
+    assert needs_split(df, ["k"], partitions=8, min_rows=1000)
+    assert not needs_split(df, ["k"], partitions=8)
 
 
 def test_ultimate_parents_against_walk(spark):
