@@ -118,3 +118,9 @@ def rule_failures_by_ingest_day(spark: SparkSession, source_dir: str) -> DataFra
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product version's list price next to the previous version's."""
     return checks.product_price_changes(Layers(spark, source_dir).product_history)
+
+
+def customer_revenue_by_parent_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue under each top-level parent account per industry of the accounts below it."""
+    lay = Layers(spark, source_dir)
+    return analysis.revenue_by_parent_industry(lay.silver_account, lay.fact_sales)

@@ -70,6 +70,23 @@ def account_hierarchy_rollup(silver_account: DataFrame, fact: DataFrame) -> Data
     )
 
 
+def revenue_by_parent_industry(silver_account: DataFrame, fact: DataFrame) -> DataFrame:
+    """Revenue under each top-level parent account, split by the industry of the accounts below it.
+
+    Accounts on or below a parent cycle have no top-level parent and are left out.
+    """
+    active = silver_account.filter(F.col("is_active")).select("id", "parent_id", "industry")
+    tops = ultimate_parents(active, "id", "parent_id").join(active.select("id", "industry"), "id", "left")
+    revenue = fact.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("net_sales_amount").alias("__revenue")
+    )
+    joined = tops.join(revenue, tops["id"] == revenue["customer_id"], "left")
+    return joined.groupBy("ultimate_parent_id", "industry").agg(
+        F.count(F.lit(1)).alias("account_count"),
+        F.sum("__revenue").cast("decimal(22,2)").alias("total_revenue"),
+    )
+
+
 def low_stock_alerts(silver_inventory: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Current records out of stock or under their reorder level, with product names."""
     alerts = silver_inventory.filter(F.col("inventory_status").isin("LOW_STOCK", "OUT_OF_STOCK"))

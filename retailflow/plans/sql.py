@@ -599,6 +599,21 @@ UNION ALL SELECT '{table}', 'multiple_open', (SELECT COUNT(*) FROM (
 UNION ALL SELECT '{table}', 'empty_interval', (SELECT COUNT(*) FROM {source} WHERE __END_AT <= __START_AT)"""
 
 
+CUSTOMER_REVENUE_BY_PARENT_INDUSTRY_SQL = "WITH RECURSIVE " + _with(
+    SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, ACCOUNT_HISTORY_CTE)[len("WITH "):] + """,
+act AS (SELECT Id AS id, ParentId AS parent_id, Industry AS industry FROM ah WHERE __END_AT IS NULL),
+node AS (SELECT a.id, CASE WHEN p.id IS NULL THEN NULL ELSE a.parent_id END AS parent FROM act a
+         LEFT JOIN act p ON a.parent_id = p.id),
+walk AS (
+  SELECT id, id AS top FROM node WHERE parent IS NULL
+  UNION ALL
+  SELECT n.id, w.top FROM node n JOIN walk w ON n.parent = w.id
+),
+rev AS (SELECT customer_id, SUM(net_sales_amount) AS revenue FROM fact WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT w.top AS ultimate_parent_id, a.industry, COUNT(*) AS account_count,
+       CAST(SUM(r.revenue) AS DECIMAL(22,2)) AS total_revenue
+FROM walk w JOIN act a ON w.id = a.id LEFT JOIN rev r ON w.id = r.customer_id GROUP BY w.top, a.industry"""
+
 HISTORY_INTEGRITY_CHECK_SQL = _with(PRODUCT_HISTORY_CTE, ACCOUNT_HISTORY_CTE) + (
     _integrity("product_history", "ph", "product_id") + "\nUNION ALL\n" + _integrity("account_history", "ah", "Id")
 )
@@ -657,5 +672,6 @@ ORACLE_SQL = {
     "account_hierarchy_rollup": ACCOUNT_HIERARCHY_ROLLUP_SQL,
     "rule_failures_by_ingest_day": RULE_FAILURES_BY_INGEST_DAY_SQL,
     "history_integrity_check": HISTORY_INTEGRITY_CHECK_SQL,
+    "customer_revenue_by_parent_industry": CUSTOMER_REVENUE_BY_PARENT_INDUSTRY_SQL,
     "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
 }
