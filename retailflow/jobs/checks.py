@@ -124,3 +124,9 @@ def customer_revenue_by_parent_industry(spark: SparkSession, source_dir: str) ->
     """Revenue under each top-level parent account per industry of the accounts below it."""
     lay = Layers(spark, source_dir)
     return analysis.revenue_by_parent_industry(lay.silver_account, lay.fact_sales)
+
+
+def store_stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of stock on hand per store and product at the trailing 28-day sales rate."""
+    lay = Layers(spark, source_dir)
+    return analysis.stock_cover_days(lay.fact_sales, lay.silver_inventory)

@@ -132,3 +132,32 @@ def sales_vs_stock_by_product(fact: DataFrame, silver_inventory: DataFrame, year
         "product_id", "units_sold", "stock_on_hand",
         F.coalesce(F.col("record_count"), F.lit(0)).cast("bigint").alias("record_count"),
     )
+
+
+def stock_cover_days(fact: DataFrame, silver_inventory: DataFrame, window_days: int = 28) -> DataFrame:
+    """Days of stock on hand per store and product at the recent sales rate.
+
+    The rate is the units sold in the ``window_days`` days ending at the last
+    sale date, divided by ``window_days``. Cover is stock over rate; it is
+    NULL when the product sold nothing (or net negative) there in the window.
+    """
+    last_day = fact.agg(F.max("transaction_date").alias("d")).first()["d"]
+    stock = silver_inventory.groupBy("store_id", "product_id").agg(
+        F.sum("stock_quantity").alias("stock_on_hand"), F.count(F.lit(1)).alias("record_count")
+    )
+    if last_day is None:
+        recent = fact.filter(F.lit(False)).groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units_sold"))
+    else:
+        first_day = last_day - dt.timedelta(days=window_days - 1)
+        recent = (
+            fact.filter(F.col("transaction_date").between(F.lit(first_day), F.lit(last_day)))
+            .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units_sold"))
+        )
+    joined = stock.join(recent, ["store_id", "product_id"], "left")
+    rate = F.coalesce(F.col("units_sold"), F.lit(0)).cast("double") / float(window_days)
+    return joined.select(
+        "store_id", "product_id", "stock_on_hand", "record_count",
+        F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint").alias("units_sold_recent"),
+        rate.alias("daily_rate"),
+        F.when(rate > 0, F.col("stock_on_hand") / rate).alias("cover_days"),
+    )

@@ -614,6 +614,19 @@ SELECT w.top AS ultimate_parent_id, a.industry, COUNT(*) AS account_count,
        CAST(SUM(r.revenue) AS DECIMAL(22,2)) AS total_revenue
 FROM walk w JOIN act a ON w.id = a.id LEFT JOIN rev r ON w.id = r.customer_id GROUP BY w.top, a.industry"""
 
+STORE_STOCK_COVER_DAYS_SQL = _with(SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, INVENTORY_CTE) + """,
+stock AS (SELECT store_id, product_id, CAST(SUM(stock_quantity) AS BIGINT) AS stock_on_hand, COUNT(*) AS record_count
+          FROM si GROUP BY 1, 2),
+recent AS (SELECT store_id, product_id, SUM(quantity) AS units FROM fact
+           WHERE transaction_date BETWEEN (SELECT MAX(transaction_date) FROM fact) - INTERVAL 27 DAY
+                                      AND (SELECT MAX(transaction_date) FROM fact)
+           GROUP BY 1, 2)
+SELECT s.store_id, s.product_id, s.stock_on_hand, s.record_count,
+  CAST(coalesce(r.units, 0) AS BIGINT) AS units_sold_recent,
+  coalesce(r.units, 0) / 28.0 AS daily_rate,
+  CASE WHEN coalesce(r.units, 0) > 0 THEN s.stock_on_hand / (r.units / 28.0) END AS cover_days
+FROM stock s LEFT JOIN recent r ON s.store_id = r.store_id AND s.product_id = r.product_id"""
+
 HISTORY_INTEGRITY_CHECK_SQL = _with(PRODUCT_HISTORY_CTE, ACCOUNT_HISTORY_CTE) + (
     _integrity("product_history", "ph", "product_id") + "\nUNION ALL\n" + _integrity("account_history", "ah", "Id")
 )
@@ -673,5 +686,6 @@ ORACLE_SQL = {
     "rule_failures_by_ingest_day": RULE_FAILURES_BY_INGEST_DAY_SQL,
     "history_integrity_check": HISTORY_INTEGRITY_CHECK_SQL,
     "customer_revenue_by_parent_industry": CUSTOMER_REVENUE_BY_PARENT_INDUSTRY_SQL,
+    "store_stock_cover_days": STORE_STOCK_COVER_DAYS_SQL,
     "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
 }
