@@ -20,6 +20,8 @@ LAZY_JOBS = [
     tables.sales_star_detail, tables.transaction_quality_report, checks.orphan_fact_report,
     checks.sales_with_list_price_at_sale, checks.opportunity_name_collisions, checks.history_integrity_check,
     checks.duplicate_transaction_ids, checks.deduplicated_transactions, checks.sales_vs_stock_by_product,
+    checks.store_stock_cover_days, checks.customer_revenue_by_parent_industry, checks.rule_failures_by_ingest_day,
+    checks.product_price_changes,
 ]
 
 
