@@ -10,6 +10,7 @@ last written table, not from the raw feeds.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -126,7 +127,7 @@ class Warehouse:
             # Cluster first: the range partitioner samples its input in a
             # separate job, which must not pass through the counters.
             rows = clustered(rows, CLUSTER_BY[table])
-        observed, observation = observe_rules(rows, rules, f"quality_{table}_{id(self)}")
+        observed, observation = observe_rules(rows, rules, f"quality_{table}_{uuid.uuid4().hex}")
         kept = apply_drop_rules(observed, rules)
         written = self.store.write(table, kept, comment=TABLE_COMMENTS[table])
         self.quality[table] = observed_report(self.spark, observation, rules, table)

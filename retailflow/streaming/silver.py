@@ -16,6 +16,8 @@ table atomically.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +42,7 @@ def silver_batch_writer(silver_dir: str, quality_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = transaction_rows(batch)
-        observed, observation = observe_rules(rows, TRANSACTION_RULES, f"silver_batch_{batch_id}_{id(batch)}")
+        observed, observation = observe_rules(rows, TRANSACTION_RULES, f"silver_batch_{batch_id}_{uuid.uuid4().hex}")
         kept = apply_drop_rules(observed, TRANSACTION_RULES)
         kept.write.mode("overwrite").parquet(f"{silver_dir}/batch_id={batch_id}")
         metrics = observation.get
