@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from retailflow.jobs.layers import Layers
 from retailflow.operators.quality import REPORT_SCHEMA, apply_drop_rules, observe_rules, observed_report
+from retailflow.plans import gold
 from retailflow.plans.silver import RULES_BY_TABLE
 from retailflow.session import new_work_dir
 from retailflow.sources import feeds
@@ -155,12 +156,24 @@ class Warehouse:
 
     # -- gold ------------------------------------------------------------
     def build_gold(self, table: str) -> DataFrame:
-        written = self.store.write(table, getattr(self.layers, table), comment=TABLE_COMMENTS[table])
+        if table == "fact_sales":
+            plan = self._fact_with_hot_names_salted()
+        else:
+            plan = getattr(self.layers, table)
+        written = self.store.write(table, plan, comment=TABLE_COMMENTS[table])
         return self._pin(table, written)
 
+    def _fact_with_hot_names_salted(self) -> DataFrame:
+        """The fact plan, with any hot opportunity name spread over salted join keys."""
+        sales = self.layers.silver_transactions
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = gold.hot_names(sales, partitions)
+        return gold.fact_sales(sales, self.layers.opportunity_names, hot=hot) if hot else self.layers.fact_sales
+
     def build_all_gold(self) -> None:
         for table in GOLD_TABLES:
             getattr(self.layers, table)
+        self.layers.opportunity_names
         run_together([lambda t=table: self.build_gold(t) for table in GOLD_TABLES])
 
     # -- everything --------------------------------------------------------

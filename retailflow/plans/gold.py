@@ -85,23 +85,56 @@ _NAMED = "\u0001"
 _UNNAMED = "\u0000"
 
 
-def resolve_customers(sales: DataFrame, lookup: DataFrame, null_spread: int = 256) -> DataFrame:
+def hot_names(sales: DataFrame, partitions: int, min_rows: int = 1_000_000) -> list[str]:
+    """Normalised opportunity names holding more than four partitions' worth of sales
+    (and at least ``min_rows`` rows). At most ``partitions / 4`` names qualify."""
+    key = normalize_key("opportunity_name")
+    counts = sales.select(key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").count()
+    total = sales.count()
+    hot = counts.filter((F.col("count") >= min_rows) & (F.col("count") * partitions > 4 * total))
+    return [r["k"] for r in hot.collect()]
+
+
+def resolve_customers(
+    sales: DataFrame,
+    lookup: DataFrame,
+    null_spread: int = 256,
+    hot: list[str] | None = None,
+    hot_spread: int = 64,
+) -> DataFrame:
     """Left join sales to the name lookup; one output row per matching opportunity.
 
     The salt of an unnamed sale is a hash of its id and product, so it is the
     same whenever the row is recomputed; only those two columns are read for
-    it, so column pruning still reaches the scan.
+    it, so column pruning still reaches the scan. Sales of ``hot`` names are
+    spread over ``hot_spread`` salted keys, and the lookup rows of those names
+    are repeated once per salt, so no single task joins a hot name.
     """
     key = normalize_key("opportunity_name")
-    salt = F.pmod(F.xxhash64("transaction_id", "product_id"), F.lit(null_spread)).cast("string")
+    row_hash = F.xxhash64("transaction_id", "product_id")
+    salt = F.pmod(row_hash, F.lit(null_spread)).cast("string")
     join_key = F.when(key.isNull(), F.concat(F.lit(_UNNAMED), salt)).otherwise(F.concat(F.lit(_NAMED), key))
+    if hot:
+        hot_keys = [_NAMED + h for h in hot]
+        is_hot = join_key.isin(hot_keys)
+        join_key = F.when(
+            is_hot, F.concat(join_key, F.lit("|"), F.pmod(row_hash, F.lit(hot_spread)).cast("string"))
+        ).otherwise(join_key)
+        copies = F.when(
+            F.col("__name_key").isin(hot_keys),
+            F.transform(F.sequence(F.lit(0), F.lit(hot_spread - 1)),
+                        lambda i: F.concat(F.col("__name_key"), F.lit("|"), i.cast("string"))),
+        ).otherwise(F.array(F.col("__name_key")))
+        lookup = lookup.select(F.explode(copies).alias("__name_key"), "customer_id")
     keyed = sales.withColumn("__name_key", join_key)
     return keyed.join(lookup, "__name_key", "left").drop("__name_key")
 
 
-def fact_sales(silver_transactions: DataFrame, silver_opportunity: DataFrame) -> DataFrame:
-    """Sales fact: clean sales with customer and integer date key."""
-    resolved = resolve_customers(silver_transactions, opportunity_lookup(silver_opportunity))
+def fact_sales(
+    silver_transactions: DataFrame, silver_opportunity: DataFrame, hot: list[str] | None = None
+) -> DataFrame:
+    """Sales fact: clean sales with customer and integer date key (``hot``: names to salt)."""
+    resolved = resolve_customers(silver_transactions, opportunity_lookup(silver_opportunity), hot=hot)
     return resolved.select(
         "transaction_id", "product_id", "store_id", "customer_id",
         date_key("transaction_date").alias("date_key"),

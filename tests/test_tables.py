@@ -122,3 +122,16 @@ def test_written_tables_carry_comments(spark, sf001):
     ranges = sorted((r[1], r[2]) for r in files.groupBy("f").agg(F.min("category"), F.max("category")).collect()
                     if r[1] is not None)
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_salting_hot_names_gives_the_same_fact(spark, sf001):
+    from collections import Counter
+
+    from retailflow.jobs.layers import Layers
+
+    lay = Layers(spark, sf001)
+    hot = gold.hot_names(lay.silver_transactions, partitions=200, min_rows=1)
+    assert hot  # the walk-in and bulk-order names dominate this sample
+    salted = gold.fact_sales(lay.silver_transactions, lay.opportunity_names, hot=hot)
+    plain = gold.fact_sales(lay.silver_transactions, lay.opportunity_names)
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
