@@ -86,12 +86,18 @@ _UNNAMED = "\u0000"
 
 
 def hot_names(sales: DataFrame, partitions: int, min_rows: int = 1_000_000) -> list[str]:
-    """Normalised opportunity names holding more than four partitions' worth of sales
-    (and at least ``min_rows`` rows). At most ``partitions / 4`` names qualify."""
+    """Normalised opportunity names holding more than four partitions' worth of named
+    sales (and at least ``min_rows`` rows). At most ``partitions / 4`` names qualify.
+
+    One aggregation answers the usual case (no hot name); the names themselves
+    are listed only when the largest one qualifies.
+    """
     key = normalize_key("opportunity_name")
     counts = sales.select(key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").count()
-    total = sales.count()
-    hot = counts.filter((F.col("count") >= min_rows) & (F.col("count") * partitions > 4 * total))
+    row = counts.agg(F.sum("count").alias("total"), F.max("count").alias("top")).first()
+    if not row or not row["total"] or row["top"] < min_rows or row["top"] * partitions <= 4 * row["total"]:
+        return []
+    hot = counts.filter((F.col("count") >= min_rows) & (F.col("count") * partitions > 4 * row["total"]))
     return [r["k"] for r in hot.collect()]
 
 
