@@ -5,9 +5,11 @@
 normalised name; the opportunity side carries only two columns. Hot names
 (walk-in sales, a bulk-order account) make the sales side skewed: adaptive
 execution either broadcasts the opportunity side when its measured size is
-small, or splits the skewed shuffle partitions of the sales side. Sales
-without a name never match; a salted key of their own spreads them instead
-of piling them up in the partition of the NULL key.
+small, or splits the skewed shuffle partitions of the sales side; when the
+fact is written, names found hot by one aggregation are also salted
+explicitly (``hot_names``). Sales without a name never match; a salted key
+of their own spreads them instead of piling them up in the partition of the
+NULL key.
 """
 
 from __future__ import annotations
