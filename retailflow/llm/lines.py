@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from retailflow.llm.repeats import held_earlier, marked
-from retailflow.llm.spans import Texts, slices
+from retailflow.llm.repeats import Marks, rewrite_repeats
+from retailflow.llm.spans import Texts
 
 
 def remove_repeated_lines(docs: DataFrame, min_characters: int = 10, key: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
@@ -29,22 +28,16 @@ def remove_repeated_lines(docs: DataFrame, min_characters: int = 10, key: str =
         at = np.flatnonzero(characters >= min_characters)
         return hashes[at], np.searchsorted(at, first)
 
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, characters, _, first = Texts(part.column("text"), fold=True).line_keys()
-                gone = marked(first, hashes, part.column("hashes")) & (characters >= min_characters)
-                dropped = np.diff(np.r_[0, np.cumsum(gone)][first])
-                texts = [x or "" for x in part.column("text").to_pylist()]
-                for i in np.flatnonzero(dropped):
-                    texts[i] = "\n".join(compress(texts[i].split("\n"), ~gone[first[i] : first[i + 1]]))
-                yield pa.RecordBatch.from_arrays(
-                    [*map(part.column, [key, *keep]), pa.array(np.diff(first)), pa.array(dropped), pa.array(texts, pa.string())],
-                    [key, *keep, "n_lines", "n_dropped", "kept_text"],
-                )
-
-    texts = docs.select(F.col(key).cast("long").alias(key), *keep, F.col(text).alias("text"))
+    def rebuild(part: pa.RecordBatch, marks: Marks) -> pa.RecordBatch:
+        column = part.column("_text")
+        hashes, characters, _, first = Texts(column, fold=True).line_keys()
+        gone = marks.of(part.column(key), first, hashes) & (characters >= min_characters)
+        dropped = np.diff(np.r_[0, np.cumsum(gone)][first])
+        texts = [x or "" for x in column.to_pylist()]
+        for i in np.flatnonzero(dropped):
+            texts[i] = "\n".join(compress(texts[i].split("\n"), ~gone[first[i] : first[i + 1]]))
+        columns = [*map(part.column, [key, *keep]), pa.array(np.diff(first)), pa.array(dropped), pa.array(texts, pa.string())]
+        return pa.RecordBatch.from_arrays(columns, [key, *keep, "n_lines", "n_dropped", "kept_text"])
+
     kept = "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in keep)
-    return texts.join(held_earlier(docs, keys, key, text), key, "left").mapInArrow(
-        rebuild, f"`{key}` long, {kept}n_lines long, n_dropped long, kept_text string"
-    )
+    return rewrite_repeats(docs, keys, rebuild, f"`{key}` long, {kept}n_lines long, n_dropped long, kept_text string", key, text, keep)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from retailflow.llm.repeats import held_earlier, marked
-from retailflow.llm.spans import Texts, covered, ngrams, slices
+from retailflow.llm.repeats import Marks, rewrite_repeats
+from retailflow.llm.spans import Texts, covered, ngrams
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -31,38 +29,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_
         hashes, at = ngrams(found.hashes(starts, ends), first, window)
         return hashes, np.searchsorted(at, first)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = Texts(part.column("text"))
-                starts, ends, first = found.words()
-                hashes, at = ngrams(found.hashes(starts, ends), first, window)
-                gone = covered(at[marked(np.searchsorted(at, first), hashes, part.column("hashes"))], window, len(starts))
-                edge = np.zeros(len(gone) + 1, bool)
-                edge[first] = True
-                before, after = np.r_[False, gone], np.r_[gone, False]
-                opens, closes = np.flatnonzero(after & (~before | edge)), np.flatnonzero(before & (~after | edge))
-                owner = np.searchsorted(first, opens, "right") - 1
-                spans = np.stack([opens - first[owner], closes - first[owner]], 1).astype(np.int32)
-                per_row = np.searchsorted(opens, first)
-                kept = []
-                data = found.data.tobytes()
-                for i, low in enumerate(first[:-1]):
-                    words = data[found.bounds[i] : found.bounds[i + 1]].split()
-                    if per_row[i + 1] > per_row[i]:
-                        words = compress(words, ~gone[low : first[i + 1]])
-                    kept.append(b" ".join(words))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(key),
-                        pa.array(np.diff(first)),
-                        pa.ListArray.from_arrays(per_row.astype(np.int32), pa.StructArray.from_arrays([spans[:, 0].copy(), spans[:, 1].copy()], ["start", "end"])),
-                        pa.array(kept, pa.binary()).cast(pa.string()),
-                    ],
-                    [key, "n_words", "removed", "kept_text"],
-                )
-
-    texts = docs.select(F.col(key).cast("long").alias(key), F.col(text).alias("text"))
-    return texts.join(held_earlier(docs, windows, key, text), key, "left").mapInArrow(
-        cut, f"`{key}` long, n_words long, removed array<struct<start int, end int>>, kept_text string"
-    )
+    def cut(part: pa.RecordBatch, marks: Marks) -> pa.RecordBatch:
+        found = Texts(part.column("_text"))
+        starts, ends, first = found.words()
+        hashes, at = ngrams(found.hashes(starts, ends), first, window)
+        gone = covered(at[marks.of(part.column(key), np.searchsorted(at, first), hashes)], window, len(starts))
+        edge = np.zeros(len(gone) + 1, bool)
+        edge[first] = True
+        before, after = np.r_[False, gone], np.r_[gone, False]
+        opens, closes = np.flatnonzero(after & (~before | edge)), np.flatnonzero(before & (~after | edge))
+        offset = first[np.searchsorted(first, opens, "right") - 1]
+        intervals = pa.StructArray.from_arrays([pa.array((x - offset).astype(np.int32)) for x in (opens, closes)], ["start", "end"])
+        per_row = np.searchsorted(opens, first).astype(np.int32)
+        kept, data = [], found.data.tobytes()
+        for i, low in enumerate(first[:-1]):
+            words = data[found.bounds[i] : found.bounds[i + 1]].split()
+            if per_row[i + 1] > per_row[i]:
+                words = compress(words, ~gone[low : first[i + 1]])
+            kept.append(b" ".join(words))
+        columns = [part.column(key), pa.array(np.diff(first)), pa.ListArray.from_arrays(per_row, intervals), pa.array(kept, pa.binary()).cast(pa.string())]
+        return pa.RecordBatch.from_arrays(columns, [key, "n_words", "removed", "kept_text"])
+
+    schema = f"`{key}` long, n_words long, removed array<struct<start int, end int>>, kept_text string"
+    return rewrite_repeats(docs, windows, cut, schema, key, text)

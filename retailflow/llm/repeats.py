@@ -6,39 +6,50 @@ slice of texts; so a passage that a third of all texts hold makes no large parti
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.spans import mix, slices
 
+#: Ids are dealt to groups by a product modulo a prime, which Spark and numpy work out alike.
+_PRIME, _FACTOR = 1_000_003, 7_919
+
 #: Hashes of all parts of some texts, and the index of each text's first part (one more ends the last).
 Parts = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def _grouped(ids: np.ndarray, hashes: np.ndarray, bucket: np.ndarray, known: bool) -> pa.RecordBatch:
-    """One row for each bucket, with its ids, their numbers of hashes and the hashes."""
-    order = np.argsort(bucket, kind="stable")
-    ids, hashes, bucket = ids[order], hashes[order], bucket[order]
-    runs = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (bucket[1:] != bucket[:-1])][: len(ids)])
-    rows = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(ids)])
+def _grouped(ids: np.ndarray, hashes: np.ndarray, group: np.ndarray, known: bool) -> pa.RecordBatch:
+    """One row for each group, with its ids, their numbers of hashes and the hashes."""
+    group = group.astype(np.uint16 if group.max() < 1 << 16 else np.uint32)  # small integers sort in linear time
+    order = np.argsort(group, kind="stable")
+    ids, hashes, group = ids[order], hashes[order], group[order]
+    runs = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (group[1:] != group[:-1])][: len(ids)])
+    rows = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][: len(ids)])
     run_ends = np.r_[np.searchsorted(runs, rows), len(runs)].astype(np.int32)
     counts = np.diff(np.r_[runs, len(ids)]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(bucket[rows].astype(np.int32)),
+            pa.array(group[rows].astype(np.int32)),
             pa.array(np.full(len(rows), known)),
             pa.ListArray.from_arrays(run_ends, ids[runs]),
             pa.ListArray.from_arrays(run_ends, counts),
             pa.ListArray.from_arrays(np.r_[rows, len(ids)].astype(np.int32), hashes.view(np.int64)),
         ],
-        ["bucket", "known", "ids", "counts", "hashes"],
+        ["group", "known", "ids", "counts", "hashes"],
     )
 
 
+def _flat(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of grouped rows, with the id that each belongs to."""
+    ids = np.repeat(rows.column("ids").flatten().to_numpy(), rows.column("counts").flatten().to_numpy())
+    return ids, rows.column("hashes").flatten().to_numpy().view(np.uint64)
+
+
 def _later(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the first holder of each hash, and of those whose hash a smaller id holds; each pair once."""
     order = np.lexsort((ids, hashes))
@@ -51,70 +62,94 @@ def _first_of_run(values: np.ndarray, new: np.ndarray) -> np.ndarray:
     return values[np.flatnonzero(new)][np.cumsum(new) - 1] if len(values) else values
 
 
-def held_earlier(docs: DataFrame, parts: Parts, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each id with parts that a text of smaller id holds too: ``key`` and the ``hashes`` of those parts.
+def _group_of(ids: np.ndarray, groups: int) -> np.ndarray:
+    return np.mod(np.mod(ids, _PRIME) * _FACTOR, _PRIME) % groups
+
+
+class Marks:
+    """The hashes of some texts' parts that a text of smaller id has too."""
+
+    def __init__(self, ids: np.ndarray, hashes: np.ndarray) -> None:
+        self._keys = np.sort(hashes ^ mix(ids.view(np.uint64)))
+
+    def of(self, ids: pa.Array, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Which parts are marked, for texts with these ids; a null id has none."""
+        n = np.diff(first)
+        own = np.repeat(mix(pc.fill_null(ids, 0).to_numpy().view(np.uint64)), n) ^ hashes
+        place = np.minimum(np.searchsorted(self._keys, own), max(len(self._keys) - 1, 0))
+        found = self._keys[place] == own if len(self._keys) else np.zeros(len(own), bool)
+        return found & np.repeat(pc.is_valid(ids).to_numpy(zero_copy_only=False), n)
+
+
+#: Makes the result rows for some texts.
+Rewrite = Callable[[pa.RecordBatch, Marks], pa.RecordBatch]
 
-    Rows without an id are left out. Rows of one id count as one text. Two different parts
-    share a hash with a chance of 2 ** -64.
+
+def rewrite_repeats(docs: DataFrame, parts: Parts, rewrite: Rewrite, schema: str, key: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Call ``rewrite`` with all texts (columns ``key``, ``keep`` and ``_text``) and the parts that a text of smaller id has too.
+
+    Rows of one id count as one text; those without an id have no marks and mark no others. Two
+    different parts share a hash with a chance of 2 ** -64.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text"):
                 hashes, first = parts(part.column("text"))
                 ids = np.repeat(part.column("id").to_numpy(), np.diff(first))
                 if not len(ids):
                     continue
-                bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint32)
-                if buckets < 1 << 16:
-                    bucket = bucket.astype(np.uint16)
+                group = (hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
                 own, later = _later(ids, hashes)
-                yield _grouped(ids[own], hashes[own], bucket[own], False)
+                yield _grouped(ids[own], hashes[own], group[own], False)
                 if len(later):
-                    yield _grouped(ids[later], hashes[later], bucket[later], True)
+                    yield _grouped(ids[later], hashes[later], group[later], True)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ids, open_hashes, ids, hashes = ([np.zeros(0, t)] for t in (np.int64, np.uint64, np.int64, np.uint64))
         for batch in batches:
             known = batch.column("known").to_numpy(zero_copy_only=False)
             for want, to_ids, to_hashes in ((False, open_ids, open_hashes), (True, ids, hashes)):
-                rows = batch.filter(pa.array(known == want))
-                to_ids.append(np.repeat(rows.column("ids").flatten().to_numpy(), rows.column("counts").flatten().to_numpy()))
-                to_hashes.append(rows.column("hashes").flatten().to_numpy().view(np.uint64))
+                some_ids, some_hashes = _flat(batch.filter(pa.array(known == want)))
+                to_ids.append(some_ids)
+                to_hashes.append(some_hashes)
         all_ids, all_hashes = np.concatenate(open_ids), np.concatenate(open_hashes)
-        del open_ids, open_hashes
         _, later = _later(all_ids, all_hashes)
         found_ids, found = np.concatenate([*ids, all_ids[later]]), np.concatenate([*hashes, all_hashes[later]])
         order = np.argsort(found_ids, kind="stable")
-        found_ids, found = found_ids[order], found[order]
-        rows = np.flatnonzero(np.r_[True, found_ids[1:] != found_ids[:-1]][: len(found_ids)])
-        for k in range(0, len(rows), 10_000):
-            at = np.r_[rows, len(found_ids)][k : k + 10_001]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found_ids[at[:-1]]), pa.ListArray.from_arrays((at - at[0]).astype(np.int32), found[at[0] : at[-1]].view(np.int64))],
-                [key, "hashes"],
-            )
-
-    return (
+        if len(order):
+            yield _grouped(found_ids[order], found[order], _group_of(found_ids[order], groups), True)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, hashes, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], None
+        for batch in batches:  # marks come first
+            is_text = batch.column("is_text").to_numpy(zero_copy_only=False)
+            if not is_text.all():
+                some_ids, some_hashes = _flat(batch.filter(pa.array(~is_text)))
+                ids.append(some_ids)
+                hashes.append(some_hashes)
+            if is_text.any():
+                marks = marks or Marks(np.concatenate(ids), np.concatenate(hashes))
+                for part in slices(batch.filter(pa.array(is_text)).select([key, *keep, "_text"]), "_text"):
+                    yield rewrite(part, marks)
+
+    packed = "ids array<long>, counts array<int>, hashes array<long>"
+    marks = (
         docs.where(F.col(key).isNotNull())
         .select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-        .mapInArrow(send, "bucket int, known boolean, ids array<long>, counts array<int>, hashes array<long>")
-        .repartitionById(buckets, F.col("bucket"))
-        .mapInArrow(settle, f"`{key}` long, hashes array<long>")
-        .groupBy(key)
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+        .mapInArrow(send, f"group int, known boolean, {packed}")
+        .repartitionById(groups, F.col("group"))
+        .mapInArrow(settle, f"group int, known boolean, {packed}")
+        .select("group", F.lit(False).alias("is_text"), F.struct("ids", "counts", "hashes").alias("marks"))
+    )
+    some = F.coalesce(F.col(key).cast("long"), F.octet_length(text).cast("long"), F.lit(0))
+    group = F.pmod(F.pmod(some, F.lit(_PRIME)) * _FACTOR, F.lit(_PRIME)) % groups
+    texts = docs.select(group.cast("int").alias("group"), F.lit(True).alias("is_text"), F.col(key).cast("long").alias(key), *keep, F.col(text).alias("_text"))
+    return (
+        texts.unionByName(marks, allowMissingColumns=True)
+        .repartitionById(groups, F.col("group"))
+        .sortWithinPartitions("is_text")
+        .select("is_text", key, *keep, "_text", "marks.*")
+        .mapInArrow(finish, schema)
     )
-
-
-def marked(first: np.ndarray, hashes: np.ndarray, wanted: pa.Array) -> np.ndarray:
-    """Which parts' hashes are in their own text's list of ``wanted`` hashes (null: none)."""
-    n = np.diff(first)
-    lengths = np.array([0 if x is None else x for x in wanted.value_lengths().to_pylist()], np.int64)
-    salt = mix(np.arange(1, len(n) + 1, dtype=np.uint64))
-    look = np.repeat(lengths > 0, n)
-    out = np.zeros(len(hashes), bool)
-    mine = hashes[look] ^ np.repeat(salt, n)[look]
-    out[look] = np.isin(mine, wanted.flatten().to_numpy().view(np.uint64) ^ np.repeat(salt, lengths))
-    return out
