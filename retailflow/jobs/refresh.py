@@ -14,9 +14,9 @@ from retailflow.sources.store import TableStore
 from retailflow.streaming.ingest import ingest_landing, read_bronze
 
 
-def ingest_transaction_files(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str) -> DataFrame:
+def ingest_transaction_files(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Append new landing files to the bronze table and return the bronze rows."""
-    ingest_landing(spark, landing_dir, bronze_dir, checkpoint_dir)
+    ingest_landing(spark, landing_dir, bronze_dir, checkpoint_dir, files_per_batch)
     return read_bronze(spark, bronze_dir)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from retailflow.jobs.layers import Layers
 from retailflow.plans import reports
-from retailflow.plans.metrics import DIMENSIONS, MEASURES, NOT_NULL, field_metadata
+from retailflow.plans.metrics import DIMENSIONS, MEASURES, NOT_NULL, field_metadata, shown_name
 
 
 def _model(spark: SparkSession, source_dir: str):
@@ -182,7 +182,7 @@ def metric_field_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = [
         ("measure", m.key, m.display, list(m.synonyms), m.fmt, "fact", m.description) for m in MEASURES
     ] + [
-        ("dimension", d.key, d.display, list(d.synonyms), d.fmt or "text", d.source, f"{d.source}.{d.column}")
+        ("dimension", d.key, shown_name(d), list(d.synonyms), d.fmt or "text", d.source, f"{d.source}.{d.column}")
         for d in DIMENSIONS
     ]
     fields = spark.createDataFrame(rows, FIELD_CATALOG_SCHEMA)
@@ -196,6 +196,8 @@ def metric_field_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
             .alias("null_rows"),
         )
     )
-    return fields.join(profile, fields.display_name == profile.dimension, "left").drop("dimension")
+    keys = F.create_map(*[F.lit(x) for d in DIMENSIONS for x in (d.display, d.key)])
+    profile = profile.withColumn("dimension", keys[F.col("dimension")])
+    return fields.join(profile, fields[FIELD_CATALOG_SCHEMA.fieldNames()[1]] == profile.dimension, "left").drop("dimension")
 
 

@@ -28,8 +28,9 @@ from retailflow.sources.store import TableStore, clustered
 
 SILVER_TABLES = ("transactions", "product_catalog", "account", "opportunity", "inventory")
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_calendar", "fact_sales")
-# Physical layout: products are clustered by the columns reports filter on.
-CLUSTER_BY = {"product_catalog": ("category", "product_segment")}
+# Physical layout: products are clustered by the columns reports filter on;
+# the id lets a large category spread over several files.
+CLUSTER_BY = {"product_catalog": ("category", "product_segment", "product_id")}
 
 # What each written table holds, stored with it.
 TABLE_COMMENTS = {

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from retailflow.session import checkpoint_root
 
 
-def ultimate_parents(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
+def ultimate_parents(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Top-level ancestor of every node that has one.
 
     ``nodes`` holds one row per node id. A node whose parent is NULL or not a
@@ -47,7 +47,7 @@ def ultimate_parents(nodes: DataFrame, id_col: str, parent_col: str, max_rounds:
         (F.col("is_root") | F.coalesce(F.col("__parent_is_root"), F.lit(False))).alias("done"),
     ).checkpoint()
     done_before = state.filter("done").count()
-    for _ in range(max_rounds):
+    while True:
         lookup = state.select(
             F.col("id").alias("__t_id"), F.col("ptr").alias("__t_ptr"),
             F.col("dist").alias("__t_dist"), F.col("done").alias("__t_done"),

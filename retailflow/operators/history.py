@@ -11,7 +11,7 @@ arrive in any order: the result depends only on the set of changes.
 
 Type 1 keeps the latest change per key. It is a grouped ``max`` over a struct
 that starts with the sequence columns, so it aggregates partially before the
-shuffle and needs no sort of the whole log; ties fall to the remaining fields,
+shuffle (Spark sorts each task's rows by key for it); ties fall to the remaining fields,
 which keeps the choice deterministic.
 """
 

@@ -3,10 +3,10 @@
 Joining events to versions on the key alone and then filtering on time would
 pair every event with every version of its key. Instead both sides are cut
 into coarse time buckets (months): each version is repeated once per month
-it overlaps and each event carries its own month, so the equi-join on
+that it overlaps and its key has events in, and each event carries its own month, so the equi-join on
 ``(key, month)`` meets only the versions that can contain the event. The
-exact bound check then runs on that small candidate set. Open versions are
-extended to the last month that holds an event.
+exact bound check then runs on that small candidate set. An event far in
+the past or future adds its own month only.
 """
 
 from __future__ import annotations
@@ -37,18 +37,20 @@ def interval_left_join(
     payload columns; events with a NULL time match nothing. Output: all event
     columns plus ``payload``.
     """
-    last_bucket = events.agg(F.max(month_bucket(F.col(event_time))).alias("b")).first()["b"]
-    first_bucket_expr = month_bucket(F.col(start_col))
-    if last_bucket is None:
-        last_bucket_expr = first_bucket_expr
-    else:
-        last_bucket_expr = F.coalesce(month_bucket(F.col(end_col)), F.lit(int(last_bucket)))
-    spread = intervals.select(
+    months = (
+        events.where(F.col(event_time).isNotNull())
+        .select(*[F.col(k).alias(f"__iv_{k}") for k in keys], month_bucket(F.col(event_time)).alias("__iv_bucket"))
+        .distinct()
+    )
+    versions = intervals.select(
         *[F.col(k).alias(f"__iv_{k}") for k in keys],
         F.col(start_col).alias("__iv_start"),
         F.col(end_col).alias("__iv_end"),
         *[F.col(p).alias(f"__iv_{p}") for p in payload],
-        F.explode(F.sequence(first_bucket_expr, F.greatest(first_bucket_expr, last_bucket_expr))).alias("__iv_bucket"),
+    )
+    spread = versions.join(months, [f"__iv_{k}" for k in keys]).where(
+        (F.col("__iv_bucket") >= month_bucket(F.col("__iv_start")))
+        & (F.col("__iv_end").isNull() | (F.col("__iv_bucket") <= month_bucket(F.col("__iv_end"))))
     )
     probe = events.withColumn("__ev_bucket", month_bucket(F.col(event_time)))
     cond = [probe[k] == spread[f"__iv_{k}"] for k in keys] + [

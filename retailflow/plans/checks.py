@@ -71,16 +71,16 @@ def landing_header_check(landing: DataFrame, expected: Sequence[str] = EXPECTED_
 
 def duplicate_transaction_ids(bronze: DataFrame) -> DataFrame:
     """Ids on several bronze rows: rows, distinct business versions and files."""
-    version = F.struct(*[F.col(c) for c in POS_BUSINESS_COLUMNS])
+    version = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in POS_BUSINESS_COLUMNS])
+    repeated = bronze.groupBy("transaction_id").count().filter("transaction_id IS NOT NULL AND count > 1")
     return (
-        bronze.filter(F.col("transaction_id").isNotNull())
+        bronze.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(version).alias("version_count"),
             F.count_distinct("_source_file").alias("file_count"),
         )
-        .filter(F.col("row_count") > 1)
     )
 
 

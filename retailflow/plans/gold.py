@@ -87,9 +87,8 @@ _NAMED = "\u0001"
 _UNNAMED = "\u0000"
 
 
-def hot_names(sales: DataFrame, partitions: int, min_rows: int = 1_000_000) -> list[str]:
-    """Normalised opportunity names holding more than four partitions' worth of named
-    sales (and at least ``min_rows`` rows). At most ``partitions / 4`` names qualify.
+def hot_names(sales: DataFrame, partitions: int) -> list[str]:
+    """Normalised opportunity names holding more than four partitions' worth of named sales. At most ``partitions / 4`` names qualify.
 
     One aggregation answers the usual case (no hot name); the names themselves
     are listed only when the largest one qualifies.
@@ -97,9 +96,9 @@ def hot_names(sales: DataFrame, partitions: int, min_rows: int = 1_000_000) -> l
     key = normalize_key("opportunity_name")
     counts = sales.select(key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").count()
     row = counts.agg(F.sum("count").alias("total"), F.max("count").alias("top")).first()
-    if not row or not row["total"] or row["top"] < min_rows or row["top"] * partitions <= 4 * row["total"]:
+    if not row or not row["total"] or row["top"] * partitions <= 4 * row["total"]:
         return []
-    hot = counts.filter((F.col("count") >= min_rows) & (F.col("count") * partitions > 4 * row["total"]))
+    hot = counts.filter(F.col("count") * partitions > 4 * row["total"])
     return [r["k"] for r in hot.collect()]
 
 
@@ -115,8 +114,8 @@ def resolve_customers(
     The salt of an unnamed sale is a hash of its id and product, so it is the
     same whenever the row is recomputed; only those two columns are read for
     it, so column pruning still reaches the scan. Sales of ``hot`` names are
-    spread over ``hot_spread`` salted keys, and the lookup rows of those names
-    are repeated once per salt, so no single task joins a hot name.
+    spread over ``hot_spread`` salts, a join column of its own, and the lookup rows
+    of those names are repeated once per salt, so no single task joins a hot name.
     """
     key = normalize_key("opportunity_name")
     row_hash = F.xxhash64("transaction_id", "product_id")
@@ -124,16 +123,13 @@ def resolve_customers(
     join_key = F.when(key.isNull(), F.concat(F.lit(_UNNAMED), salt)).otherwise(F.concat(F.lit(_NAMED), key))
     if hot:
         hot_keys = [_NAMED + h for h in hot]
-        is_hot = join_key.isin(hot_keys)
-        join_key = F.when(
-            is_hot, F.concat(join_key, F.lit("|"), F.pmod(row_hash, F.lit(hot_spread)).cast("string"))
-        ).otherwise(join_key)
+        part = F.when(join_key.isin(hot_keys), F.pmod(row_hash, F.lit(hot_spread)).cast("int")).otherwise(0)
         copies = F.when(
-            F.col("__name_key").isin(hot_keys),
-            F.transform(F.sequence(F.lit(0), F.lit(hot_spread - 1)),
-                        lambda i: F.concat(F.col("__name_key"), F.lit("|"), i.cast("string"))),
-        ).otherwise(F.array(F.col("__name_key")))
-        lookup = lookup.select(F.explode(copies).alias("__name_key"), "customer_id")
+            F.col("__name_key").isin(hot_keys), F.sequence(F.lit(0), F.lit(hot_spread - 1))
+        ).otherwise(F.array(F.lit(0)))
+        lookup = lookup.select("__name_key", "customer_id", F.explode(copies).alias("__part"))
+        keyed = sales.withColumns({"__name_key": join_key, "__part": part})
+        return keyed.join(lookup, ["__name_key", "__part"], "left").drop("__name_key", "__part")
     keyed = sales.withColumn("__name_key", join_key)
     return keyed.join(lookup, "__name_key", "left").drop("__name_key")
 

@@ -21,7 +21,7 @@ functions, no Python.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +52,16 @@ class Dimension:
     column: str
     synonyms: tuple[str, ...] = ()
     fmt: str = ""
-    hidden: bool = field(default=False)
+    label: str = ""
+
+
+def shown_name(f: Measure | Dimension) -> str:
+    """The name that reports show; ``display`` is the one that requests and results use."""
+    return getattr(f, "label", "") or f.display
 
 
 def field_metadata(f: Measure | Dimension) -> dict:
-    return {"display_name": f.display, "synonyms": list(f.synonyms), "format": f.fmt}
+    return {"display_name": shown_name(f), "synonyms": list(f.synonyms), "format": f.fmt}
 
 
 def _revenue() -> Column:
@@ -96,12 +101,12 @@ DIMENSIONS = (
               ("date", "sale date", "transaction day"), "date:yyyy-MM-dd"),
     Dimension("year", "Year", CALENDAR, "year"),
     Dimension("quarter", "Quarter", CALENDAR, "quarter"),
-    Dimension("month_name", "Month Name", CALENDAR, "month_name", ("month",)),
+    Dimension("month_name", "Month Name", CALENDAR, "month_name", ("month",), label="Month"),
     Dimension("is_weekend", "Is Weekend", CALENDAR, "is_weekend"),
     Dimension("category", "Product Category", PRODUCT, "category", ("category",)),
     Dimension("subcategory", "Product Subcategory", PRODUCT, "subcategory", ("subcategory",)),
     Dimension("product_segment", "Product Segment", PRODUCT, "product_segment", ("segment",)),
-    Dimension("brand", "Product Brand", PRODUCT, "brand", ("brand",)),
+    Dimension("brand", "Product Brand", PRODUCT, "brand", ("brand",), label="Brand"),
     Dimension("payment_mode", "Payment Mode", FACT, "payment_mode", ("payment method", "payment type")),
     Dimension("sales_channel", "Sales Channel", FACT, "sales_channel", ("channel",)),
     Dimension("customer_type", "Customer Type", CUSTOMER, "customer_type", ("customer segment",)),
@@ -114,11 +119,11 @@ DIMENSIONS = (
 # Grouping helpers that are not published as dimensions: identifiers for
 # top-k reports and the month number for ordering months.
 HIDDEN_DIMENSIONS = (
-    Dimension("month", "Month Number", CALENDAR, "month", hidden=True),
-    Dimension("product_id", "Product Id", FACT, "product_id", hidden=True),
-    Dimension("product_name", "Product Name", PRODUCT, "product_name", hidden=True),
-    Dimension("customer_id", "Customer Id", FACT, "customer_id", hidden=True),
-    Dimension("store_id", "Store Id", FACT, "store_id", hidden=True),
+    Dimension("month", "Month Number", CALENDAR, "month"),
+    Dimension("product_id", "Product Id", FACT, "product_id"),
+    Dimension("product_name", "Product Name", PRODUCT, "product_name"),
+    Dimension("customer_id", "Customer Id", FACT, "customer_id"),
+    Dimension("store_id", "Store Id", FACT, "store_id"),
 )
 DIMENSIONS_BY_KEY = {d.key: d for d in (*DIMENSIONS, *HIDDEN_DIMENSIONS)}
 
@@ -193,8 +198,9 @@ class MetricModel:
     ) -> DataFrame:
         """Evaluate ``measures`` grouped by dimensions ``by`` after ``filters``.
 
-        A filter value may be a scalar (equality), a list or tuple (any of) or
-        ``NOT_NULL``. The NULL group of a dimension is kept.
+        A filter value may be a scalar (equality), a list or tuple (any of), None
+        (missing), ``NOT_NULL``, or a function of the dimension's column that gives a
+        condition, such as ``lambda day: day.between("2026-04-01", "2026-06-30")``. The NULL group of a dimension is kept.
         """
         filters = dict(filters or {})
         rows = self.rows([*by, *filters])
@@ -202,6 +208,10 @@ class MetricModel:
             c = F.col(key)
             if value is NOT_NULL:
                 rows = rows.filter(c.isNotNull())
+            elif value is None:
+                rows = rows.filter(c.isNull())
+            elif callable(value):
+                rows = rows.filter(value(c))
             elif isinstance(value, (list, tuple, set)):
                 rows = rows.filter(c.isin(list(value)))
             else:

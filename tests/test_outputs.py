@@ -49,7 +49,8 @@ def test_field_catalog_lists_every_field(spark, sf001):
     rows = reports.metric_field_catalog(spark, sf001).collect()
     assert sorted(r.field_key for r in rows if r.field_kind == "measure") == sorted(m.key for m in MEASURES)
     dims = {r.display_name: r for r in rows if r.field_kind == "dimension"}
-    assert set(dims) == {d.display for d in DIMENSIONS}
+    assert set(dims) == {d.label or d.display for d in DIMENSIONS}
+    assert {"Month", "Brand"} <= set(dims)
     assert all(r.distinct_values is not None and r.distinct_values > 0 for r in dims.values())
 
 

@@ -99,3 +99,19 @@ def test_streaming_daily_revenue_matches_batch(spark, sf001):
     stream_daily_revenue(stream, store, "daily", f"{root}/ckpt")
     want = daily_totals(Layers(spark, sf001).silver_transactions)
     assert normalized([tuple(r) for r in store.read("daily").collect()]) == normalized([tuple(r) for r in want.collect()])
+
+
+def test_an_empty_landing_folder_and_a_backlog(spark, tmp_path):
+    """Made-up sales files: none at first, then five that arrive together and are taken two at a time."""
+    from retailflow.jobs.refresh import ingest_transaction_files
+    from retailflow.sources.feeds import POS_CSV_SCHEMA
+
+    landing, where = tmp_path / "landing", [str(tmp_path / x) for x in ("bronze", "checkpoint")]
+    landing.mkdir()
+    assert ingest_transaction_files(spark, str(landing), *where).count() == 0
+    names = POS_CSV_SCHEMA.fieldNames()
+    for i in range(5):
+        (landing / f"{i}.csv").write_text(",".join(names) + "\n" + ",".join([f"TX{i}"] + [""] * (len(names) - 1)) + "\n")
+    rows = ingest_transaction_files(spark, str(landing), *where, files_per_batch=2)
+    assert sorted(r[0] for r in rows.select("transaction_id").collect()) == [f"TX{i}" for i in range(5)]
+    assert rows.select("_ingestion_timestamp").distinct().count() == 3

@@ -130,8 +130,20 @@ def test_salting_hot_names_gives_the_same_fact(spark, sf001):
     from retailflow.jobs.layers import Layers
 
     lay = Layers(spark, sf001)
-    hot = gold.hot_names(lay.silver_transactions, partitions=200, min_rows=1)
+    hot = gold.hot_names(lay.silver_transactions, partitions=200)
     assert hot  # the walk-in and bulk-order names dominate this sample
     salted = gold.fact_sales(lay.silver_transactions, lay.opportunity_names, hot=hot)
     plain = gold.fact_sales(lay.silver_transactions, lay.opportunity_names)
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_a_hot_name_matches_only_itself(spark):
+    """Made-up sales of one name, next to an opportunity whose name looks like a salted one."""
+    from collections import Counter
+
+    sales = spark.range(200).selectExpr("cast(id as string) transaction_id", "'P1' product_id", "'Big' opportunity_name")
+    names = spark.createDataFrame([("Big", "001"), ("Big|5", "002")], "name string, account_id string")
+    lookup = gold.opportunity_lookup(names)
+    salted = gold.resolve_customers(sales, lookup, hot=["BIG"])
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, gold.resolve_customers(sales, lookup).collect()))
+    assert salted.count() == 200
