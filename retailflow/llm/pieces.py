@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -27,7 +28,7 @@ class Pieces:
     they give is kept, for up to ``limit`` runs. A vocabulary without such cuts takes texts whole.
     """
 
-    def __init__(self, model_file: str, limit: int = 600_000) -> None:
+    def __init__(self, model_file: str, limit: int = 1_200_000) -> None:
         self.library = library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.limit = limit
         names = {i: library.id_to_piece(i) for i in range(library.get_piece_size())}
@@ -111,6 +112,7 @@ class Pieces:
             self.known.clear()
         if new := set().union(*runs).difference(self.known):
             self.learn(list(new))
+            gc.freeze()  # else every collection walks through all known runs
         found = [[self.known[run] for run in x] for x in runs]
         return [list(chain.from_iterable([ids for ids, _ in x])) for x in found], [",".join([ids for _, ids in x]) for x in found]
 
