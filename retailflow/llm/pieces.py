@@ -25,10 +25,11 @@ class Pieces:
 
     A text is cut into runs where no piece of the vocabulary can cross: before a space mark that
     follows another character, and around line breaks. Runs merge on their own and repeat, so what
-    they give is kept, for up to ``limit`` runs. A vocabulary without such cuts takes texts whole.
+    they give is kept, for up to ``limit`` runs; beyond that, only those of the present batch stay.
+    A vocabulary without such cuts takes texts whole.
     """
 
-    def __init__(self, model_file: str, limit: int = 1_200_000) -> None:
+    def __init__(self, model_file: str, limit: int = 300_000) -> None:
         self.library = library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.limit = limit
         names = {i: library.id_to_piece(i) for i in range(library.get_piece_size())}
@@ -40,7 +41,8 @@ class Pieces:
         self.runs = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if self.apart else r"(?s).+").findall
         probe = "  Aﬁ é  b "
         self.plain = library.normalize(probe) == SPACE + probe.replace(" ", SPACE)
-        self.known: dict[str, tuple[list[int], str]] = {}
+        self.decimal = [str(i) for i in names]
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def merged(self, run: str) -> list[int]:
         """Take the adjacent pair of best score, leftmost first, until no pair forms a piece."""
@@ -89,7 +91,7 @@ class Pieces:
     def learn(self, runs: list[str]) -> None:
         """Encode runs not seen yet, and compare all of them with the library in one text."""
         found = [self.merged(run) for run in runs]
-        self.known.update((run, (ids, ",".join(map(str, ids)))) for run, ids in zip(runs, found))
+        self.known.update(zip(runs, map(tuple, found)))
         if self.apart and self.plain:  # a run without a space mark can only follow a line break
             line = self.merged("\n")
             text = "".join(run if run[0] == SPACE else "\n" + run for run in runs)
@@ -108,13 +110,14 @@ class Pieces:
             runs = [self.runs(SPACE + x.replace(" ", SPACE)) if x else [] for x in texts]
         else:
             runs = [self.runs(self.library.normalize(x)) for x in texts]
+        different = set().union(*runs)
         if len(self.known) > self.limit:
-            self.known.clear()
-        if new := set().union(*runs).difference(self.known):
+            self.known = {run: self.known[run] for run in different if run in self.known}
+        if new := different.difference(self.known):
             self.learn(list(new))
             gc.freeze()  # else every collection walks through all known runs
-        found = [[self.known[run] for run in x] for x in runs]
-        return [list(chain.from_iterable([ids for ids, _ in x])) for x in found], [",".join([ids for _, ids in x]) for x in found]
+        found = [list(chain.from_iterable([self.known[run] for run in x])) for x in runs]
+        return found, [",".join([self.decimal[i] for i in ids]) for ids in found]
 
 
 @cache
