@@ -9,6 +9,7 @@ from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -20,6 +21,55 @@ SPACE = "▁"
 NEVER = float("inf")
 
 
+class Pairs:
+    """Merges many short runs at once; each has a column with an agenda of its adjacent pairs."""
+
+    def __init__(self, ids: dict[str, int], ranks: dict[str, float]) -> None:
+        self.none = max(ids.values()) + 1
+        self.characters = np.full(0x110000, self.none, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        parts = [
+            (ids[piece[:cut]] * (self.none + 1) + ids[piece[cut:]], rank, ids[piece])
+            for piece, rank in ranks.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        ]
+        keys, ranked, made = (np.array(x) for x in zip(*sorted(parts), (2**62, NEVER, self.none)))
+        self.keys, self.made = keys, made.astype(np.int32)
+        self.order = np.unique(ranked, return_inverse=True)[1].astype(np.int32) << 7
+        self.never = self.order[-1]
+
+    def _find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place in the order of scores, and the piece that each pair forms."""
+        keys = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.keys, keys)
+        at[self.keys[at] != keys] = len(self.keys) - 1
+        return self.order[at], self.made[at]
+
+    def merge(self, characters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, longest: int) -> Iterator[list[int]]:
+        """Ids of the runs at ``starts``, none of more than ``longest`` (at most 64) characters."""
+        rows = np.arange(longest + 1, dtype=np.int32)[:, None]
+        symbols = np.where(rows < sizes, characters[np.minimum(starts + rows, len(characters) - 1)], self.none)
+        after, before = (np.repeat(x, len(starts), axis=1) for x in (rows + 1, (rows - 1) % (longest + 1)))
+        agenda, made = np.full(symbols.shape, self.never), np.full(symbols.shape, self.none, np.int32)
+        agenda[:-1], made[:-1] = self._find(symbols[:-1], symbols[1:])
+        agenda += rows
+        while len(run := np.flatnonzero((best := agenda.min(axis=0, initial=self.never)) < self.never)):
+            i = best[run] & 127
+            j = after[i, run]
+            k = after[j, run]
+            symbols[i, run], symbols[j, run], agenda[j, run] = made[i, run], self.none, self.never
+            after[i, run], before[k, run] = k, i
+            for a, b in ((i, k), (before[i, run], i)):  # the last row is empty and stands for both ends
+                order, piece = self._find(symbols[a, run], symbols[b, run])
+                agenda[a, run], made[a, run] = order + a, piece
+        left = symbols.T != self.none
+        ids, ends = symbols.T[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
+        return (ids[a:b] for a, b in zip([0, *ends], ends))
+
+
 class Pieces:
     """Encodes by merging adjacent symbols in order of their score, and checks itself against the library.
 
@@ -37,6 +87,7 @@ class Pieces:
         special = lambda i: library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i)
         self.ids = {piece: i for i, piece in names.items() if not special(i)}
         self.ranks = {piece: -library.get_score(i) for piece, i in self.ids.items() if len(piece) > 1}
+        self.pairs = Pairs(self.ids, self.ranks)
         self.apart = not any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.ranks)
         self.runs = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if self.apart else r"(?s).+").findall
         probe = "  Aﬁ é  b "
@@ -46,28 +97,14 @@ class Pieces:
 
     def merged(self, run: str) -> list[int]:
         """Take the adjacent pair of best score, leftmost first, until no pair forms a piece."""
-        symbols = self._merged_long(run) if len(run) > 64 else self._merged_short(run)
+        symbols = self._merged_symbols(run)
         try:
             return [self.ids[x] for x in symbols]
         except KeyError:
             rest = lambda x: [self.bytes[b] for b in x.encode()] if self.bytes else [self.library.unk_id()]
             return [i for x in symbols for i in ([self.ids[x]] if x in self.ids else rest(x))]
 
-    def _merged_short(self, run: str) -> list[str]:
-        """The agenda is a list with the score of each adjacent pair, which is searched anew each time."""
-        rank, symbols = self.ranks.get, list(run)
-        agenda = [rank(a + b, NEVER) for a, b in zip(run, run[1:])]
-        while agenda and (best := min(agenda)) < NEVER:
-            i = agenda.index(best)
-            symbols[i] = pair = symbols[i] + symbols.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank(pair + symbols[i + 1], NEVER)
-            if i:
-                agenda[i - 1] = rank(symbols[i - 1] + pair, NEVER)
-        return symbols
-
-    def _merged_long(self, run: str) -> list[str]:
+    def _merged_symbols(self, run: str) -> list[str]:
         """The agenda is a heap; entries whose symbols have merged with others meanwhile are passed over."""
         ranks, symbols, n = self.ranks, list(run), len(run)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -88,17 +125,31 @@ class Pieces:
                 heappush(agenda, (ranks[new], h, new))
         return [x for x in symbols if x]
 
+    def merged_together(self, runs: list[str]) -> list[list[int]]:
+        """``merged`` for many runs: those of similar length, with known characters only, take their merges side by side."""
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+        characters = self.pairs.characters[np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32)]
+        starts = np.cumsum(sizes) - sizes
+        strange = np.logical_or.reduceat(characters == self.pairs.none, starts)
+        found: list[list[int]] = [[]] * len(runs)
+        shortest = 0
+        for longest in (8, 16, 32, 64):
+            which = np.flatnonzero((sizes > shortest) & (sizes <= longest) & ~strange)
+            for i, ids in zip(which.tolist(), self.pairs.merge(characters, starts[which], sizes[which], longest)):
+                found[i] = ids
+            shortest = longest
+        for i in np.flatnonzero((sizes > shortest) | strange).tolist():
+            found[i] = self.merged(runs[i])
+        return found
+
     def learn(self, runs: list[str]) -> None:
-        """Encode runs not seen yet, and compare all of them with the library in one text."""
-        found = [self.merged(run) for run in runs]
+        """Encode runs not seen yet, and compare all of them with the library, in short texts of a run a line."""
+        found = self.merged_together(runs)
         self.known.update(zip(runs, map(tuple, found)))
-        if self.apart and self.plain:  # a run without a space mark can only follow a line break
-            line = self.merged("\n")
-            text = "".join(run if run[0] == SPACE else "\n" + run for run in runs)
-            ours = self.merged(SPACE) if text[0] == "\n" else []
-            for run, ids in zip(runs, found):
-                ours += ids if run[0] == SPACE else line + ids
-            theirs = self.library.encode(text.removeprefix(SPACE).replace(SPACE, " "))
+        if self.apart and self.plain:
+            line, lines = self.merged("\n"), range(0, len(runs), 64)
+            ours = [self.merged(SPACE) + [i for ids in found[k : k + 64] for i in line + ids] for k in lines]
+            theirs = self.library.encode(["\n" + "\n".join(runs[k : k + 64]).replace(SPACE, " ") for k in lines], num_threads=1)
         else:
             ours, theirs = found, [self.library.encode(run) for run in runs]
         if ours != theirs:
@@ -130,9 +181,9 @@ def encode_and_decode(docs: DataFrame, model_file: str, key: str = "doc_id", tex
 
     Ids come from an agenda of adjacent symbol pairs in order of their merge score. In each Arrow
     batch, every word not met before is compared with what the sentencepiece library gives; a
-    difference raises an error. No begin or end ids are added. ``model_file`` must be readable at that path on every
-    executor. Returns, for every row: ``key``, ``n_tokens``, ``ids`` (decimal, joined by commas)
-    and ``decoded``. A null or empty text has no ids and decodes to an empty text.
+    difference raises an error. No begin or end ids are added. ``model_file`` must be readable at
+    that path on every executor. Returns, for every row: ``key``, ``n_tokens``, ``ids`` (decimal,
+    joined by commas) and ``decoded``. A null or empty text has no ids and decodes to an empty text.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
