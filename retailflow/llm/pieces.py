@@ -197,6 +197,7 @@ def encode_and_decode(docs: DataFrame, model_file: str, key: str = "doc_id", tex
                     [part.column(key), pa.array([len(x) for x in ids], pa.int64()), pa.array(decimal, pa.string()), pa.array(decoded, pa.string())],
                     [key, "n_tokens", "ids", "decoded"],
                 )
+        pieces.known.clear()  # the process stays for tasks of other jobs
 
     texts = docs.select(F.col(key).cast("long").alias(key), F.col(text).alias("text"))
     return texts.mapInArrow(encode, f"`{key}` long, n_tokens long, ids string, decoded string")

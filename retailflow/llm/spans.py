@@ -19,7 +19,7 @@ _LENGTH = np.uint64(0xD6E8FEB86659FD93)
 _powers: dict[int, np.ndarray] = {}
 
 #: Bytes of a text that one call works on; a longer text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
