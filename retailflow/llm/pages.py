@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<([/!?]?)([a-zA-Z][\w:-]*|)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S | re.I)
+_TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<(?=[a-zA-Z/!?])([/!?]?)([a-zA-Z][\w:-]*|)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S | re.I)
 _CLASSES = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -24,6 +24,8 @@ ASIDE = frozenset("nav header footer aside form button menu dialog iframe object
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|login|menu|nav\w*|newsletter|notice|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
 )
+#: Elements that no class, id or role makes an aside.
+WHOLE = frozenset("html body main article".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -40,8 +42,44 @@ def _parts(html: str) -> Iterator[tuple[str, str, bool]]:
         yield "", html[end:], True
 
 
-def _is_aside(name: str, attributes: str) -> bool:
-    return name in ASIDE or bool(attributes) and any(ASIDE_NAMES.search(x) for x in _CLASSES.findall(attributes))
+def _is_named_aside(attributes: str) -> bool:
+    return bool(attributes) and any(ASIDE_NAMES.search(x) for x in _CLASSES.findall(attributes))
+
+
+def _asides(parts: list[tuple[str, str, bool]]) -> tuple[set[int], bool]:
+    """Places of the tags that begin an aside, and whether an article is marked outside of them.
+
+    Names such as "has-sidebar" also stand on wrappers of the whole page, and a form can be one. So
+    neither is an aside if it holds the longest marked article, or else the main element, or
+    else the first heading and most words of the page.
+    """
+    found, maybe, places = set(), [], defaultdict(list)
+    ends, opened, words, hidden = {}, defaultdict(list), [0], 0
+    for i, (name, content, is_text) in enumerate(parts):
+        words.append(words[-1] + (len(content.split()) if is_text else 0))
+        tag, fixed = name.strip("/"), name.strip("/") in ASIDE and name.strip("/") != "form"
+        if not tag or tag in VOID:
+            continue
+        if name != tag:
+            if opened[tag]:
+                ends[opened[tag].pop()] = i
+                hidden -= fixed
+            continue
+        opened[tag].append(i)
+        hidden += fixed
+        if fixed:
+            found.add(i)
+        elif tag == "form" or tag not in WHOLE and _is_named_aside(content):
+            maybe.append(i)
+        if not hidden and tag in ("article", "main", "h1"):
+            places[tag].append(i)
+    end = lambda i: ends.get(i, len(parts))
+    size = lambda i: words[end(i)] - words[i]
+    article = max(places["article"], key=lambda i: (not _is_named_aside(parts[i][1]), size(i)), default=None)
+    core = next((i for i in (article, *places["main"][:1], *places["h1"][:1]) if i is not None), len(parts))
+    least = 0 if places["article"] or places["main"] else words[-1] / 2
+    found.update(i for i in maybe if not (i < core < end(i) and size(i) >= least))
+    return found, article is not None
 
 
 def tag_weights(pages: list[str], smoothing: float = 1.0) -> dict[str, float]:
@@ -74,10 +112,10 @@ def main_text(html: str, weights: dict[str, float], word: float = 1.0) -> str:
     article, so are those outside it, and tags within it cost nothing.
     """
     parts = list(_parts(html))
-    marks = any(name == "article" and not _is_aside(name, content) for name, content, _ in parts)
+    asides, marks = _asides(parts)
     blocks: list[list[str]] = [[]]
     scores, aside, depth = [0.0], [], 0
-    for name, content, is_text in parts:
+    for i, (name, content, is_text) in enumerate(parts):
         if is_text:
             if not aside and (depth or not marks):
                 text = unescape(content)
@@ -90,7 +128,7 @@ def main_text(html: str, weights: dict[str, float], word: float = 1.0) -> str:
                 aside.append(name)
             elif name == "/" + aside[0]:
                 aside.pop()
-        elif name == tag and tag not in VOID and _is_aside(tag, content):
+        elif i in asides:
             aside.append(tag)
         elif tag == "article":
             depth = max(0, depth + (1 if name == tag else -1))
