@@ -2,12 +2,15 @@
 
 Each stage takes ``(spark, docs, source_dir)``. All but the last return the columns of the
 documents. ``run`` writes what a stage returns as Parquet below ``spark.checkpoint.dir`` and hands
-the next one the written table, so a lost executor costs no earlier stage. Rows without an
-id are judged by the quality of such rows together, and are no one's duplicates.
+the next one the written table, so a lost executor costs no earlier stage. Each row is judged
+by its own text, also if its id is missing or repeated. Rows without an id are near duplicates of
+none; of those with equal texts one stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +23,15 @@ from retailflow.llm.quality import judge_documents
 from retailflow.session import new_work_dir
 
 
-def _only(docs: DataFrame, judged: DataFrame, wanted: Column) -> DataFrame:
-    """The documents whose id has a judged row that is ``wanted``."""
-    ids = judged.where(wanted).select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def _only(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], wanted: Column) -> DataFrame:
+    """The rows that ``judge`` finds ``wanted``. Its verdicts have the key ``_row``, made of all that they rest on."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    return rows.join(judge(rows).where(wanted).select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Reject documents that are short, repeat themselves or consist of their host's boilerplate."""
-    return _only(docs, judge_documents(docs), F.col("kept"))
+    return _only(docs, lambda rows: judge_documents(rows, key="_row"), F.col("kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -40,15 +43,18 @@ def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document of smallest id from each group of near duplicates, once."""
-    first = _only(docs, near_duplicate_groups(docs), F.col("group_id").isNull() | (F.col("group_id") == F.col("doc_id")))
-    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return first.withColumn("_nameless", nameless).dropDuplicates(["doc_id", "_nameless"]).drop("_nameless")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    named = rows.where("doc_id is not null")
+    groups = near_duplicate_groups(named, key="_row").select("_row", "group_id")
+    first = named.select("doc_id", "_row").distinct().join(groups.distinct(), "_row").groupBy("group_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    kept = first.select("first._row").union(rows.where("doc_id is null").select("_row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a test item."""
-    found = find_test_items(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return _only(docs, found, F.col("n_hit") == 0)
+    items = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    return _only(docs, lambda rows: find_test_items(rows, items, key="_row"), F.col("n_hit") == 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
