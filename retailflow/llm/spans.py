@@ -46,12 +46,18 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def _sums(values: np.ndarray) -> np.ndarray:
+def span_sums(values: np.ndarray) -> np.ndarray:
+    """Prefix sums from which ``span_hashes`` takes the hash of any run of ``values``."""
     out = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power(_BASE, len(values)), out=out[1:])
     return out
 
 
+def span_hashes(sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` values from ``starts``, wherever they stand."""
+    return (sums[starts + size] - sums[starts]) * _power(_INVERSE, len(sums))[starts]
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with at most ``limit`` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -82,7 +88,7 @@ def ngrams(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, n
     """Hashes of all runs of n words within one text, and the index of each run's first word."""
     if len(hashes) < n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    sums = _sums(hashes)
+    sums = span_sums(hashes)
     runs = mix((sums[n:] - sums[:-n]) * _power(_INVERSE, len(hashes) - n + 1))
     end = np.repeat(first[1:], np.diff(first))
     at = np.flatnonzero(np.arange(n, len(hashes) + 1) <= end[: len(runs)])
@@ -127,7 +133,7 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span's bytes."""
         if self._hash_sums is None:
-            self._hash_sums = _sums(_BYTE_VALUES[self.data])
+            self._hash_sums = span_sums(_BYTE_VALUES[self.data])
         inverse = _power(_INVERSE, len(self.data) + 1)
         sums = (self._hash_sums[ends] - self._hash_sums[starts]) * inverse[starts]
         return mix(sums + (ends - starts).astype(np.uint64) * _LENGTH)
