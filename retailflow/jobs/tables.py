@@ -145,10 +145,10 @@ def semantic_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir, "semantic_sales_view")
     wh.build_all_silver()
     wh.build_all_gold()
-    locations = {
-        "fact": wh.store.location("fact_sales"),
-        "product": wh.store.location("dim_product"),
-        "calendar": wh.store.location("dim_calendar"),
-        "customer": wh.store.location("dim_customer"),
+    gold_tables = {
+        "fact": f"parquet.`{wh.store.location('fact_sales')}`",
+        "product": f"parquet.`{wh.store.location('dim_product')}`",
+        "calendar": f"parquet.`{wh.store.location('dim_calendar')}`",
+        "customer": f"parquet.`{wh.store.location('dim_customer')}`",
     }
-    return publish_view(spark, "semantic", "sales_metrics", locations, f"{wh.store.root}/semantic.db")
+    return publish_view(spark, "semantic", "sales_metrics", gold_tables, f"{wh.store.root}/semantic.db")

@@ -35,13 +35,13 @@ MEASURE_INPUTS = ("customer_id", "product_id", "quantity", "gross_amount", "net_
 class Measure:
     key: str
     display: str
-    build: Callable[[], Column]
+    sql: str
     fmt: str
     synonyms: tuple[str, ...] = ()
     description: str = ""
 
     def column(self) -> Column:
-        return self.build().alias(self.key, metadata=field_metadata(self))
+        return F.expr(self.sql).alias(self.key, metadata=field_metadata(self))
 
 
 @dataclass(frozen=True)
@@ -64,33 +64,25 @@ def field_metadata(f: Measure | Dimension) -> dict:
     return {"display_name": shown_name(f), "synonyms": list(f.synonyms), "format": f.fmt}
 
 
-def _revenue() -> Column:
-    return F.sum("net_sales_amount")
-
-
-def _count() -> Column:
-    return F.count(F.lit(1))
-
-
-# Measures of the sales metric model: key, display name, expression, display
+# Measures of the sales metric model: key, display name, SQL aggregate, display
 # format, synonyms. Money is shown in INR with two decimals, counts without.
 MEASURES = (
-    Measure("transaction_count", "Transaction Count", _count, "number:0",
+    Measure("transaction_count", "Transaction Count", "count(1)", "number:0",
             ("transactions", "count", "order count"), "Number of sales fact rows"),
-    Measure("total_revenue", "Total Revenue", _revenue, "currency:INR:2",
+    Measure("total_revenue", "Total Revenue", "sum(net_sales_amount)", "currency:INR:2",
             ("revenue", "sales", "total sales", "net sales"), "Sum of net sales amount"),
-    Measure("total_gross_amount", "Total Gross Amount", lambda: F.sum("gross_amount"), "currency:INR:2",
+    Measure("total_gross_amount", "Total Gross Amount", "sum(gross_amount)", "currency:INR:2",
             ("gross revenue", "gross sales"), "Sum of gross amount"),
-    Measure("total_quantity_sold", "Total Quantity", lambda: F.sum("quantity"), "number:0",
+    Measure("total_quantity_sold", "Total Quantity", "sum(quantity)", "number:0",
             ("quantity", "units sold"), "Sum of units; returns subtract"),
-    Measure("total_discount", "Total Discount", lambda: F.sum("discount_amount"), "currency:INR:2",
+    Measure("total_discount", "Total Discount", "sum(discount_amount)", "currency:INR:2",
             ("discounts",), "Sum of row discounts"),
     Measure("average_transaction_value", "Avg Transaction Value",
-            lambda: F.try_divide(_revenue(), _count()), "currency:INR:2",
+            "try_divide(sum(net_sales_amount), count(1))", "currency:INR:2",
             ("avg revenue", "average order value", "aov"), "Total revenue divided by transaction count"),
-    Measure("unique_customers", "Unique Customers", lambda: F.count_distinct("customer_id"), "number:0",
+    Measure("unique_customers", "Unique Customers", "count(DISTINCT customer_id)", "number:0",
             ("customer count", "distinct customers"), "Distinct resolved customer ids"),
-    Measure("unique_products", "Unique Products", lambda: F.count_distinct("product_id"), "number:0",
+    Measure("unique_products", "Unique Products", "count(DISTINCT product_id)", "number:0",
             ("product count",), "Distinct product ids sold"),
 )
 MEASURES_BY_KEY = {m.key: m for m in MEASURES}

@@ -364,3 +364,23 @@ def inventory_rows(state: DataFrame, changes: DataFrame | None = None, run_time:
 
 def silver_inventory(changes: DataFrame, run_time: str | None = None) -> DataFrame:
     return apply_drop_rules(inventory_rows(inventory_state(changes), None, run_time), INVENTORY_RULES)
+
+
+# --------------------------------------------------------------------------
+# rows as received, for counting rules run by run
+# --------------------------------------------------------------------------
+def received_rows(table: str, changes: DataFrame) -> DataFrame:
+    """Every received change of a feed but deletes, cleaned as silver table ``table`` cleans it.
+
+    Superseded and repeated changes keep a row each, so counts of several runs add up to those of one
+    run that receives everything.
+    """
+    if "_change_type" in changes.columns:
+        changes = changes.where(F.col("_change_type") != "DELETE")
+    never = F.lit(None).cast("timestamp")
+    as_version = lambda columns: changes.select(*columns, never.alias(START_AT), never.alias(END_AT))
+    if table == "product_catalog":
+        return product_rows(as_version(PRODUCT_HISTORY_COLUMNS))
+    if table == "account":
+        return account_rows(as_version(ACCOUNT_SOURCE_COLUMNS))
+    return {"transactions": transaction_rows, "opportunity": opportunity_rows, "inventory": inventory_rows}[table](changes)
