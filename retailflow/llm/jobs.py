@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.llm.archives import page_of, read_archives, write_archives
 from retailflow.llm.credentials import KINDS, find_secrets
 from retailflow.llm.decontamination import find_test_items
 from retailflow.llm.licences import find_licences
@@ -17,6 +18,7 @@ from retailflow.llm.passages import remove_repeated_passages
 from retailflow.llm.pieces import encode_and_decode
 from retailflow.llm.quality import judge_documents
 from retailflow.llm.shards import assign_shards
+from retailflow.session import new_work_dir
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,3 +89,15 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of each web page."""
     return extract_main_text(spark.read.parquet(f"{source_dir}/pages.parquet")).select("page_id", "url", "text", "n_chars")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and tell how each page was stored."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet")
+    folder = f"{new_work_dir(spark, 'archives')}/warc"
+    write_archives(pages, folder)
+    kind = pages.schema["page_id"].dataType
+    return read_archives(spark, folder).select(
+        page_of("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_of("refers_to").cast(kind).alias("refers_to"), "error",
+    )
