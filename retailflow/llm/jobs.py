@@ -15,6 +15,7 @@ from retailflow.llm.lines import remove_repeated_lines
 from retailflow.llm.near_duplicates import near_duplicate_groups
 from retailflow.llm.pages import extract_main_text
 from retailflow.llm.passages import remove_repeated_passages
+from retailflow.llm.phrases import find_phrases
 from retailflow.llm.pieces import encode_and_decode
 from retailflow.llm.quality import judge_documents
 from retailflow.llm.shards import assign_shards
@@ -101,3 +102,8 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         page_of("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_of("refers_to").cast(kind).alias("refers_to"), "error",
     )
+
+
+def frequent_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The firmest phrases of each language of the documents."""
+    return find_phrases(_documents(spark, source_dir))
