@@ -17,7 +17,7 @@ _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _SEPARATORS = _BREAKS | np.isin(np.arange(256), [0x20, 0x09])
 _LONGEST = 4
 #: Bits of the filter for frequent phrases. A larger corpus fills it and lets more through, but never less.
-_FILTER_BITS = 1 << 24
+_FILTER_BITS = 1 << 25
 _SEEN = 1 << 20
 _SLICE = 1 << 22
 
@@ -59,21 +59,28 @@ def _keys(words: _Words, part: pa.RecordBatch, most: int) -> list[np.ndarray]:
     return found
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    values, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["key", "n"])
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch, each with its texts in order of ``home``."""
+    for part in slices(batch, "text", _SLICE):
+        yield part.take(pc.sort_indices(part.column("home")))
 
 
-def _is_frequent(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether a phrase may be frequent: never wrong about one that is."""
-    bit = keys & np.uint64(_FILTER_BITS - 1)
-    return ((known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0) & (keys > 0)
+def _counted(keys: np.ndarray, homes: np.ndarray) -> pa.RecordBatch:
+    """Each key with its occurrences and the least home among them; homes must rise."""
+    values, first, counts = np.unique(keys, return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts), pa.array(homes[first])], ["key", "n", "home"])
 
 
-def _filter_of(frequent: DataFrame) -> np.ndarray:
-    """Bits set for all keys; at most ``_FILTER_BITS`` / 64 numbers pass through the driver."""
-    bit = F.col("key").bitwiseAND(_FILTER_BITS - 1)
-    packed = frequent.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+def _may_hold(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the filter may have been built from a value: never wrong about one that it was built from."""
+    bit = values & np.uint64(_FILTER_BITS - 1)
+    return (known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _filter_of(values: DataFrame) -> np.ndarray:
+    """Bits set for all of column ``value``; at most ``_FILTER_BITS`` / 64 numbers pass through the driver."""
+    bit = F.col("value").bitwiseAND(_FILTER_BITS - 1)
+    packed = values.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(value & 63 as int))")).alias("bits")).toArrow()
     known = np.zeros(_FILTER_BITS // 64, np.uint64)
     known[packed.column("at").to_numpy()] = packed.column("bits").to_numpy().view(np.uint64)
     return known
@@ -171,7 +178,7 @@ def find_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least:
 
     Counting goes level by level: words and pairs first, then longer phrases where every pair is frequent. This
     works on 64-bit hashes, summed by Spark, and finds the phrases that can reach the report with all their
-    rivals. Those, at most ``top`` for each language, go with their parts into a double-array trie in every
+    rivals; the words of a phrase are then taken from one text that has it, the one with the least hash. Those, at most ``top`` for each language, go with their parts into a double-array trie in every
     task, which counts them in all texts for the figures returned. So what is broadcast depends on the report's
     length, not on the corpus.
 
@@ -179,44 +186,57 @@ def find_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
+    rows = rows.withColumn("home", F.shiftrightunsigned(F.xxhash64("text"), 32))
 
     def singles_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", _SLICE):
-                singles, pairs = _keys(_Words(part), part, 2)
-                yield _counted(np.r_[singles, pairs[pairs > 0]])
+            for part in _parts(batch):
+                words = _Words(part)
+                singles, pairs = _keys(words, part, 2)
+                homes = words.of_texts(part.column("home").to_numpy())
+                yield _counted(singles, homes)
+                yield _counted(pairs[pairs > 0], homes[pairs > 0])
 
     def frequent(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).checkpoint()
+        sums = counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("home").alias("home"))
+        return sums.where(F.col("n") >= least).checkpoint()
 
-    short = frequent(rows.mapInArrow(singles_and_pairs, "key long, n long"))
-    known_pairs = _filter_of(short)
+    short = frequent(rows.mapInArrow(singles_and_pairs, "key long, n long, home long"))
+    known_pairs = _filter_of(short.select(F.col("key").alias("value")))
 
     def longer_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", _SLICE):
-                _, pairs, threes, fours = _keys(_Words(part), part, 4)
-                both = _is_frequent(known_pairs, pairs)
-                both[:-1] &= both[1:]
-                threes = threes[both & (threes > 0)]
-                both[:-2] &= both[1:-1]
-                yield _counted(np.r_[threes, fours[both & (fours > 0)]])
-
-    counts = short.union(frequent(rows.mapInArrow(longer_ones, "key long, n long")))
-    known = _filter_of(counts)
+            for part in _parts(batch):
+                words = _Words(part)
+                _, pairs, *longer = _keys(words, part, 4)
+                homes = words.of_texts(part.column("home").to_numpy())
+                often = _may_hold(known_pairs, pairs)
+                for keys in longer:
+                    often[:-1] &= often[1:]
+                    fit = often & (keys > 0)
+                    yield _counted(keys[fit], homes[fit])
+
+    found = short.union(frequent(rows.mapInArrow(longer_ones, "key long, n long, home long")))
+    counts = found.select("key", "n")
+    known = _filter_of(found.select(F.col("key").alias("value")))
+    known_homes = _filter_of(found.select(F.col("key").bitwiseXOR(F.col("home")).alias("value")))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(_SEEN, np.uint64)
         for batch in batches:
-            for part in slices(batch, "text", _SLICE):
+            for part in _parts(batch):
                 words = _Words(part)
                 keys = _keys(words, part, 4)
+                homes = words.of_texts(part.column("home").to_numpy()).view(np.uint64)
                 owner = words.of_texts(np.arange(part.num_rows))
                 for size in range(2, _LONGEST + 1):
                     own = keys[size - 1]
-                    own, at = np.unique(np.where(_is_frequent(known, own), own, 0), return_index=True)
+                    fit = np.flatnonzero((own > 0) & _may_hold(known, own))
+                    fit = fit[_may_hold(known_homes, own[fit] ^ homes[fit])]
+                    own, at = np.unique(own[fit], return_index=True)
+                    at = fit[at]
                     place = own & np.uint64(_SEEN - 1)
-                    new = (own > 0) & (seen[place] != own)
+                    new = seen[place] != own
                     seen[place[new]] = own[new]
                     own, at = own[new], at[new]
                     lefts = np.stack([keys[k - 1][at] for k in range(1, size)], axis=1)
@@ -252,8 +272,8 @@ def find_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     number = {w: i for i, w in enumerate(words, 1)}
     phrases = [(languages.index(name) + 1, *[number[w] for w in phrase]) for name, phrase in split]
     trie = DoubleArrayTrie([(p[0], *p[i:j]) for p in phrases for i in range(1, len(p)) for j in range(i + 1, len(p) + 1)])
-    found = _count_states(rows, trie, languages, words) if best else {}
-    count = lambda symbols: found[trie.states[symbols]]
+    reached = _count_states(rows, trie, languages, words) if best else {}
+    count = lambda symbols: reached[trie.states[symbols]]
     report = []
     for (name, phrase), symbols in zip(split, phrases):
         a, cuts_of = count(symbols), []
