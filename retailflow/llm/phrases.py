@@ -19,7 +19,7 @@ _LONGEST = 4
 #: Bits of the filter for frequent phrases. A larger corpus fills it and lets more through, but never less.
 _FILTER_BITS = 1 << 25
 _SEEN = 1 << 20
-_SLICE = 1 << 22
+_SLICE = 1 << 20
 
 
 class _Words:
