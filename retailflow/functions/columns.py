@@ -50,12 +50,6 @@ def normalize_key(c: ColumnOrName) -> Column:
     return F.upper(F.trim(_c(c)))
 
 
-def is_non_blank(c: ColumnOrName) -> Column:
-    """Not NULL and not empty after trimming."""
-    c = _c(c)
-    return c.isNotNull() & (F.length(F.trim(c)) > 0)
-
-
 def to_decimal(c: ColumnOrName, precision: int = 10, scale: int = 2) -> Column:
     """Decimal of the value's shortest decimal text, rounded half-up.
 
@@ -134,13 +128,3 @@ def processing_timestamp(run_time: str | None = None) -> Column:
     if run_time is None:
         return F.current_timestamp()
     return F.lit(run_time).cast("timestamp")
-
-
-def epoch_seconds(ts: ColumnOrName) -> Column:
-    """Whole seconds since 1970-01-01 UTC."""
-    return F.unix_seconds(_c(ts))
-
-
-def as_text(c: ColumnOrName) -> Column:
-    """Value as text: dates yyyy-MM-dd, booleans true/false, numbers as written."""
-    return _c(c).cast("string")

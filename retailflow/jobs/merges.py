@@ -1,66 +1,47 @@
-"""Applying late change batches to stored history and current-state tables.
+"""Applying change batches to stored tables, in the buckets of the keys that a batch touches.
 
-A stored type-2 history keeps its change log next to it. Applying a batch
-rebuilds only the keys the batch touches and writes new versions of both
-the history and the log, which replaces them atomically. Type-1 state
-tables keep their delete markers so a late older change cannot revive a key.
+Every table keeps its change log next to it, in the same buckets. A batch is added to the log, and the table is built
+again from the log in the touched buckets only, so changes may be older than ones already applied. Changes that
+the log has already are passed over, so applying a batch twice leaves all files as they are. Log and table
+change in one commit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from retailflow.plans import silver
-from retailflow.plans.incremental import merge_history, upsert_current
-from retailflow.operators.quality import apply_drop_rules
-from retailflow.sources.store import TableStore
+from retailflow.sources.buckets import BucketedTables
 
-HistoryBuilder = Callable[[DataFrame], DataFrame]
 
-PRODUCT_HISTORY = ("product_history", ["product_id"], silver.product_history)
-ACCOUNT_HISTORY = ("account_history", ["Id"], silver.account_history)
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose rows of one ``key`` follow from the changes of that key."""
 
+    name: str
+    key: str
+    build: Callable[[DataFrame], DataFrame]
 
-def store_history(store: TableStore, name: str, changes: DataFrame, build: HistoryBuilder) -> DataFrame:
-    """Write a history built from ``changes`` together with its change log."""
-    log = store.write(f"{name}_log", changes)
-    return store.write(name, build(log))
 
+PRODUCT_HISTORY = KeyedTable("product_history", "product_id", silver.product_history)
+ACCOUNT_HISTORY = KeyedTable("account_history", "Id", silver.account_history)
+OPPORTUNITY = KeyedTable("opportunity", "Id", silver.silver_opportunity)
+INVENTORY = KeyedTable("inventory", "inventory_id", silver.silver_inventory)
 
-def apply_history_batch(
-    store: TableStore, name: str, batch: DataFrame, keys: Sequence[str], build: HistoryBuilder
-) -> DataFrame:
-    """Merge ``batch`` into the stored history ``name``; returns the new history."""
-    history, log = merge_history(store.read(name), store.read(f"{name}_log"), batch, keys, build)
-    # The log is written first: a history version never refers to changes
-    # that are not in a committed log version.
-    store.write(f"{name}_log", log)
-    return store.write(name, history)
 
-
-def store_opportunity_state(store: TableStore, changes: DataFrame) -> DataFrame:
-    return store.write("opportunity_state", silver.opportunity_state(changes))
-
-
-def apply_opportunity_batch(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Upsert CRM opportunity modifications; returns the silver opportunity rows."""
-    valid = batch.filter(batch["Id"].isNotNull()).select(*silver.OPPORTUNITY_SOURCE_COLUMNS)
-    state = store.write("opportunity_state", upsert_current(store.read("opportunity_state"), valid, ["Id"], ["LastModifiedDate"]))
-    return store.write(
-        "opportunity", apply_drop_rules(silver.opportunity_rows(state), silver.OPPORTUNITY_RULES)
-    )
-
-
-def store_inventory_state(store: TableStore, changes: DataFrame) -> DataFrame:
-    return store.write("inventory_state", silver.inventory_state(changes))
-
-
-def apply_inventory_batch(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Upsert stock changes with deletes; returns the silver inventory rows."""
-    valid = batch.filter(batch["inventory_id"].isNotNull()).select(*silver.INVENTORY_SOURCE_COLUMNS)
-    state = store.write(
-        "inventory_state", upsert_current(store.read("inventory_state"), valid, ["inventory_id"], ["_commit_lsn"])
-    )
-    return store.write("inventory", apply_drop_rules(silver.inventory_rows(state), silver.INVENTORY_RULES))
+def apply_changes(tables: BucketedTables, table: KeyedTable, changes: DataFrame) -> DataFrame:
+    """Bring a stored table up to date with ``changes`` (the first ones create it) and return it."""
+    run = tables.begin()
+    log, bucket = f"{table.name}_log", run.bucket(table.key)
+    if run.exists(log):
+        touched = {r.bucket for r in changes.select(bucket.alias("bucket")).distinct().collect()}
+        changes = changes.subtract(run.read(log, touched).select(*changes.columns))
+    touched = run.write(log, changes, bucket)
+    if touched or not run.exists(table.name):
+        run.write(table.name, table.build(run.read(log, touched)), bucket, replace=touched)
+        run.join_parts()
+        run.commit()
+    return tables.read(table.name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailflow.jobs.layers import Layers
-from retailflow.plans import reports
+from retailflow.plans import analysis, reports
 from retailflow.plans.metrics import DIMENSIONS, MEASURES, NOT_NULL, field_metadata, shown_name
 
 
@@ -160,6 +160,38 @@ def row_counts_by_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze.unionByName(fact)
 
 
+# Requests with conditions across tables: name, condition, grouping.
+FILTERED_REQUESTS = (
+    ("second_quarter", "transaction_date BETWEEN DATE'2026-04-01' AND DATE'2026-06-30'", "category"),
+    ("large_not_store", "net_sales_amount > 100000 AND sales_channel <> 'Store'", "payment_mode"),
+    ("unknown_category", "category IS NULL", "sales_channel"),
+    ("weekend_or_undated", "is_weekend OR transaction_date IS NULL", "product_segment"),
+)
+
+
+def filtered_metric_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, average value and customers for four conditions, each over the tables that it names."""
+    model, answers = _model(spark, source_dir), None
+    measures = ("transaction_count", "total_revenue", "average_transaction_value", "unique_customers")
+    for name, condition, by in FILTERED_REQUESTS:
+        found = model.query(measures, by=[by], where=condition)
+        found = found.select(F.lit(name).alias("request"), F.col(by).cast("string").alias("group_value"), *measures)
+        answers = found if answers is None else answers.unionByName(found)
+    return answers
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the revenue of the raw sales becomes the revenue of the dashboard, step by step."""
+    lay = Layers(spark, source_dir)
+    return reports.revenue_steps(lay.transaction_rows, lay.opportunity_names, lay.calendar_start, lay.calendar_end)
+
+
+def opportunity_amount_vs_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deal amount of each CRM opportunity against the revenue sold under its name."""
+    lay = Layers(spark, source_dir)
+    return analysis.opportunity_amount_vs_sales(lay.silver_opportunity, lay.silver_transactions)
+
+
 FIELD_CATALOG_SCHEMA = T.StructType([
     T.StructField("field_kind", T.StringType()),
     T.StructField("field_key", T.StringType()),

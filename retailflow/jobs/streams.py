@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.jobs.layers import Layers
+from retailflow.jobs.rolling import Received, RollingWarehouse
 from retailflow.operators.quality import apply_drop_rules
-from retailflow.plans import gold, silver
-from retailflow.plans.incremental import refresh_fact, restated_days_since, upsert_current
+from retailflow.plans import silver
+from retailflow.plans.incremental import restated_days_since
 from retailflow.session import new_work_dir
 from retailflow.sources import feeds
 from retailflow.sources.store import TableStore
@@ -58,26 +59,14 @@ def late_arrival_restatement(spark: SparkSession, source_dir: str, cutoff: dt.da
 def incremental_fact_refresh(spark: SparkSession, source_dir: str, cutoff: dt.datetime = LAST_REFRESH) -> DataFrame:
     """Bring the fact stored at ``cutoff`` up to date with everything received since.
 
-    The stored state (clean sales, opportunity state, fact) is what the
-    refresh at ``cutoff`` wrote; the increment is the sales ingested and the
-    opportunity modifications made after it.
+    The increment is the sales ingested and the opportunity modifications made after it. Stored facts are
+    written again only in buckets where an opportunity name changed its customers.
     """
     lay = Layers(spark, source_dir)
-    store = TableStore(spark, new_work_dir(spark, "incremental_fact_refresh"))
-    bronze = lay.bronze_transactions
-    changes = lay.opportunity_changes
-    at = F.lit(cutoff)
-
-    # State as the refresh at the cutoff left it.
-    old_sales = store.write("silver_transactions", silver.silver_transactions(bronze.filter(F.col("_ingestion_timestamp") < at)))
-    old_state = store.write("opportunity_state", silver.opportunity_state(changes.filter(F.col("LastModifiedDate") < at)))
-    old_opportunity = apply_drop_rules(silver.opportunity_rows(old_state), silver.OPPORTUNITY_RULES)
-    stored_fact = store.write("fact_sales", gold.fact_sales(old_sales, old_opportunity))
-
-    # The increment.
-    new_sales = silver.silver_transactions(bronze.filter(F.col("_ingestion_timestamp") >= at))
-    batch = changes.filter((F.col("LastModifiedDate") >= at) & F.col("Id").isNotNull()).select(*old_state.columns)
-    new_state = store.write("opportunity_state", upsert_current(old_state, batch, ["Id"], ["LastModifiedDate"]))
-    new_opportunity = apply_drop_rules(silver.opportunity_rows(new_state), silver.OPPORTUNITY_RULES)
-    refreshed = refresh_fact(stored_fact, old_sales, new_sales, old_opportunity, new_opportunity, gold.fact_sales)
-    return store.write("fact_sales", refreshed)
+    warehouse = RollingWarehouse(spark, new_work_dir(spark, "incremental_fact_refresh"), buckets=16)
+    ingested, modified = F.col("_ingestion_timestamp") < F.lit(cutoff), F.col("LastModifiedDate") < F.lit(cutoff)
+    for early in (True, False):
+        warehouse.refresh(Received(
+            lay.bronze_transactions.where(ingested == early), opportunity_changes=lay.opportunity_changes.where(modified == early)
+        ))
+    return warehouse.read("fact_sales")

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.functions.calendar import calendar_attributes
 from retailflow.jobs.layers import Layers
 from retailflow.jobs.warehouse import Warehouse
 from retailflow.operators.quality import quality_report, rule_violations
 from retailflow.plans import gold
 from retailflow.plans.semantic import publish_view
-from retailflow.plans.silver import RULES_BY_TABLE, TRANSACTION_RULES, transaction_rows
+from retailflow.plans.silver import TRANSACTION_RULES, transaction_rows
 from retailflow.session import new_work_dir
 from retailflow.sources.store import TableStore
 
@@ -97,6 +98,20 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.build_gold("fact_sales")
 
 
+def fact_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the inventory fact: current stock with status and value at list price."""
+    wh = _warehouse(spark, source_dir, "fact_inventory")
+    return wh.store.write("fact_inventory", gold.fact_inventory(wh.layers.silver_inventory, wh.layers.dim_product))
+
+
+def calendar_from_sale_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write a calendar that spans every sale date, so that no dated sale falls outside it."""
+    wh = _warehouse(spark, source_dir, "calendar_from_sale_dates")
+    span = wh.layers.silver_transactions.agg(F.min("transaction_date").alias("start"), F.max("transaction_date").alias("end"))
+    days = span.where("start IS NOT NULL").select(F.explode(F.sequence("start", "end")).alias("full_date"))
+    return wh.store.write("dim_calendar", days.select(*calendar_attributes(F.col("full_date"))))
+
+
 def sales_star_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with customer, product and calendar attributes."""
     lay = Layers(spark, source_dir)
@@ -122,15 +137,6 @@ def quality_report_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.store.write("quality_report", report)
 
 
-def quality_report_lazy(layers: Layers) -> DataFrame:
-    """All 26 rules as one lazy aggregate per table (no table is written)."""
-    parts = [quality_report(layers.rows_before_drops(t), rules, t) for t, rules in RULES_BY_TABLE.items()]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
-
-
 def transaction_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per (bronze row, failed rule), written as a quarantine table."""
     lay = Layers(spark, source_dir)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.functions.columns import normalize_key
 from retailflow.operators.hierarchy import ultimate_parents
 from retailflow.operators.history import valid_at
 from retailflow.operators.intervals import interval_left_join
@@ -161,3 +162,18 @@ def stock_cover_days(fact: DataFrame, silver_inventory: DataFrame, window_days:
         rate.alias("daily_rate"),
         F.when(rate > 0, F.col("stock_on_hand") / rate).alias("cover_days"),
     )
+
+
+def opportunity_amount_vs_sales(silver_opportunity: DataFrame, silver_transactions: DataFrame) -> DataFrame:
+    """Each opportunity's deal amount next to the revenue sold under its name.
+
+    Sales are summed per name before the join, so a name with many sales joins as one row.
+    """
+    sold = silver_transactions.groupBy(normalize_key("opportunity_name").alias("name_key")).agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.sum("net_sales_amount").alias("total_revenue")
+    )
+    deals = silver_opportunity.select("id", "name", "account_id", "stage_name", "amount", normalize_key("name").alias("name_key"))
+    return deals.join(sold, "name_key", "left").select(
+        "id", "name", "account_id", "stage_name", "amount", F.coalesce("transaction_count", F.lit(0)).alias("transaction_count"),
+        "total_revenue", (F.col("total_revenue") - F.col("amount")).alias("revenue_gap"),
+    )

@@ -148,6 +148,16 @@ def fact_sales(
     )
 
 
+def fact_inventory(silver_inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Current stock per inventory record with its value at list price; records of unknown products stay."""
+    prices = products.select("product_id", "unit_price")
+    value = (F.col("stock_quantity").cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(20,2)")
+    return silver_inventory.join(prices, "product_id", "left").select(
+        "inventory_id", "product_id", "store_id", date_key("last_stock_update").alias("date_key"), "warehouse_location",
+        "stock_quantity", "reorder_level", "inventory_status", value.alias("stock_value"), "last_stock_update",
+    )
+
+
 def sales_star_detail(
     fact: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame
 ) -> DataFrame:

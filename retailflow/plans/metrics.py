@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,13 +161,13 @@ class MetricModel:
 
     # -- rows ------------------------------------------------------------
     def rows(self, dimension_keys: Sequence[str]) -> DataFrame:
-        """Fact rows with the measure inputs and the given dimensions.
+        """Fact rows with the measure inputs and the given dimensions or fact columns.
 
         Only the tables holding those dimensions are joined (left), each
         projected to its key and the needed columns.
         """
-        dims = [DIMENSIONS_BY_KEY[k] for k in dict.fromkeys(dimension_keys)]
-        fact_cols = set(MEASURE_INPUTS)
+        dims = [DIMENSIONS_BY_KEY[k] for k in dict.fromkeys(dimension_keys) if k in DIMENSIONS_BY_KEY]
+        fact_cols = set(MEASURE_INPUTS) | {k for k in dimension_keys if k not in DIMENSIONS_BY_KEY}
         fact_cols.update(d.column for d in dims if d.source == FACT)
         fact_cols.update(JOIN_KEYS[d.source] for d in dims if d.source != FACT)
         rows = self.fact.select(*sorted(fact_cols))
@@ -181,21 +182,42 @@ class MetricModel:
             rows = rows.join(_sized(source, table), key, "left")
         return rows
 
+    def fields_of(self, condition: Column | str) -> list[str]:
+        """The dimensions and fact columns that a condition names, as Spark resolves them."""
+        found: list[str] = []
+        while True:
+            known = self.fact.sparkSession.range(0).select(F.lit(None).alias("__none"), *[F.lit(None).alias(n) for n in found])
+            try:
+                known.where(condition).schema
+                return found
+            except AnalysisException as unknown:
+                name = (unknown.getMessageParameters() or {}).get("objectName", "").replace("`", "")
+                if name not in DIMENSIONS_BY_KEY and name not in self.fact.columns:
+                    raise
+                found.append(name)
+
     # -- requests --------------------------------------------------------
     def query(
         self,
         measures: Sequence[str],
         by: Sequence[str] = (),
         filters: Mapping[str, object] | None = None,
+        where: Column | str | None = None,
     ) -> DataFrame:
-        """Evaluate ``measures`` grouped by dimensions ``by`` after ``filters``.
+        """Evaluate ``measures`` grouped by dimensions ``by`` after ``filters`` and ``where``.
+
+        ``where`` is any condition over dimensions and fact columns, such as
+        ``"is_weekend OR transaction_date IS NULL"``; only the tables that it or ``by`` names are joined.
 
         A filter value may be a scalar (equality), a list or tuple (any of), None
         (missing), ``NOT_NULL``, or a function of the dimension's column that gives a
         condition, such as ``lambda day: day.between("2026-04-01", "2026-06-30")``. The NULL group of a dimension is kept.
         """
         filters = dict(filters or {})
-        rows = self.rows([*by, *filters])
+        named = self.fields_of(where) if where is not None else []
+        rows = self.rows([*by, *filters, *named])
+        if where is not None:
+            rows = rows.where(where)
         for key, value in filters.items():
             c = F.col(key)
             if value is NOT_NULL:

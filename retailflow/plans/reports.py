@@ -8,11 +8,13 @@ each partition keeps its own top k, so only k rows per partition move).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.columns import normalize_key
 from retailflow.plans.metrics import NOT_NULL, MetricModel
 
 KPI_MEASURES = (
@@ -130,3 +132,34 @@ def approx_distinct_by(
 
 def product_segment_counts(dim_product: DataFrame) -> DataFrame:
     return dim_product.groupBy("product_segment").agg(F.count(F.lit(1)).alias("product_count"))
+
+
+def revenue_steps(transactions: DataFrame, opportunities: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows and revenue from all typed sales to those that fall in the calendar, one row per step.
+
+    ``transactions`` are the sales before drops. A name that n opportunities share repeats its sales n times in
+    the fact; here sales are summed per name first and then multiplied, so the repeated rows are never built.
+    """
+    key = normalize_key("opportunity_name")
+    grouped = transactions.groupBy(
+        key.alias("name"),
+        F.expr("transaction_id IS NULL OR product_id IS NULL").alias("dropped"),
+        F.coalesce(F.col("transaction_date").between(F.lit(start), F.lit(end)), F.lit(False)).alias("dated"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("net_sales_amount").alias("revenue"), F.count_if(F.col("net_sales_amount").isNull()).alias("missing"))
+    shared = opportunities.groupBy(normalize_key("name").alias("name")).agg(F.count(F.lit(1)).alias("copies"))
+    sums = grouped.join(shared, "name", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    kept, dated = ~F.col("dropped"), F.col("dated")
+    steps = (
+        ("bronze", F.lit(1)), ("dropped", F.when(~kept, 1)), ("silver", F.when(kept, 1)),
+        ("repeated", F.when(kept, F.col("copies") - 1)), ("fact", F.when(kept, F.col("copies"))),
+        ("outside_calendar", F.when(kept & ~dated, F.col("copies"))), ("dated", F.when(kept & dated, F.col("copies"))),
+    )
+    total = lambda value, times, kind: F.coalesce(F.sum(F.col(value) * times.cast("decimal(10)")), F.lit(0)).cast(kind)
+    totals = sums.agg(*[
+        F.struct(
+            F.lit(i).alias("step_no"), F.lit(name).alias("step"), total("n", times, "bigint").alias("row_count"),
+            total("revenue", times, "decimal(22,2)").alias("revenue"), total("missing", times, "bigint").alias("no_revenue_count"),
+        ).alias(name)
+        for i, (name, times) in enumerate(steps, 1)
+    ])
+    return totals.select(F.inline(F.array(*[name for name, _ in steps])))

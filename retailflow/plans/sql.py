@@ -631,7 +631,55 @@ HISTORY_INTEGRITY_CHECK_SQL = _with(PRODUCT_HISTORY_CTE, ACCOUNT_HISTORY_CTE) +
     _integrity("product_history", "ph", "product_id") + "\nUNION ALL\n" + _integrity("account_history", "ah", "Id")
 )
 
+_REQUEST = f"""COUNT(*) AS transaction_count, CAST(SUM(f.net_sales_amount) AS DECIMAL(22,2)) AS total_revenue,
+  {exact_average('SUM(f.net_sales_amount)')} AS average_transaction_value, COUNT(DISTINCT f.customer_id) AS unique_customers"""
+_CALENDAR_OF, _PRODUCT_OF = "LEFT JOIN cal d ON f.date_key = d.date_key", "LEFT JOIN dp p ON f.product_id = p.product_id"
+FILTERED_METRIC_REQUESTS_SQL = _with(
+    SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE, FACT_CTE, CALENDAR_CTE, SILVER_PRODUCT_CTE
+) + f"""SELECT 'second_quarter' AS request, p.category AS group_value, {_REQUEST} FROM fact f {_CALENDAR_OF} {_PRODUCT_OF}
+WHERE d.full_date >= DATE '2026-04-01' AND d.full_date < DATE '2026-07-01' GROUP BY p.category
+UNION ALL SELECT 'large_not_store', payment_mode, {_REQUEST} FROM fact f
+WHERE net_sales_amount > 100000 AND sales_channel <> 'Store' GROUP BY payment_mode
+UNION ALL SELECT 'unknown_category', sales_channel, {_REQUEST} FROM fact f {_PRODUCT_OF} WHERE p.category IS NULL GROUP BY sales_channel
+UNION ALL SELECT 'weekend_or_undated', p.product_segment, {_REQUEST} FROM fact f {_CALENDAR_OF} {_PRODUCT_OF}
+WHERE d.is_weekend OR d.full_date IS NULL GROUP BY p.product_segment"""
+
+REVENUE_RECONCILIATION_SQL = _FACT_CAL + """, steps AS (
+  SELECT 1 AS step_no, 'bronze' AS step, net_sales_amount AS v FROM tx
+  UNION ALL SELECT 2, 'dropped', net_sales_amount FROM tx WHERE transaction_id IS NULL OR product_id IS NULL
+  UNION ALL SELECT 3, 'silver', net_sales_amount FROM st
+  UNION ALL SELECT 4, 'repeated', s.net_sales_amount FROM st s JOIN (
+      SELECT upper(trim(Name)) AS k, unnest(range(COUNT(*) - 1)) FROM opp GROUP BY 1) o ON upper(trim(s.opportunity_name)) = o.k
+  UNION ALL SELECT 5, 'fact', net_sales_amount FROM fact
+  UNION ALL SELECT 6, 'outside_calendar', net_sales_amount FROM fact WHERE date_key IS NULL OR date_key NOT IN (SELECT date_key FROM cal)
+  UNION ALL SELECT 7, 'dated', net_sales_amount FROM fact JOIN cal USING (date_key))
+SELECT step_no, step, COUNT(*) AS row_count, CAST(coalesce(SUM(v), 0) AS DECIMAL(22,2)) AS revenue, COUNT(*) - COUNT(v) AS no_revenue_count
+FROM steps GROUP BY ALL"""
+
+FACT_INVENTORY_SQL = _with(INVENTORY_CTE, SILVER_PRODUCT_CTE) + """SELECT i.inventory_id, i.product_id, i.store_id,
+  CAST(strftime(i.last_stock_update, '%Y%m%d') AS INTEGER) AS date_key, i.warehouse_location, i.stock_quantity, i.reorder_level,
+  i.inventory_status, CAST(i.stock_quantity * p.unit_price AS DECIMAL(20,2)) AS stock_value, i.last_stock_update
+FROM si i LEFT JOIN dp p ON i.product_id = p.product_id"""
+
+OPPORTUNITY_AMOUNT_VS_SALES_SQL = _with(SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE) + """, sold AS (
+  SELECT upper(trim(opportunity_name)) AS k, COUNT(*) AS n, SUM(net_sales_amount) AS revenue FROM st GROUP BY 1)
+SELECT o.Id AS id, o.Name AS name, o.AccountId AS account_id, o.StageName AS stage_name, o.Amount AS amount,
+  coalesce(s.n, 0) AS transaction_count, CAST(s.revenue AS DECIMAL(22,2)) AS total_revenue,
+  CAST(s.revenue - o.Amount AS DECIMAL(23,2)) AS revenue_gap
+FROM opp o LEFT JOIN sold s ON upper(trim(o.Name)) = s.k"""
+
+CALENDAR_FROM_SALE_DATES_SQL = _with(SILVER_TRANSACTIONS_CTE) + """SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
+  CAST(d AS DATE) AS full_date, CAST(day(d) AS INTEGER) AS day, dayname(d) AS day_name, CAST(week(d) AS INTEGER) AS week_number,
+  CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year,
+  isodow(d) >= 6 AS is_weekend, isodow(d) < 6 AS is_weekday, year(d) || '-Q' || quarter(d) AS year_quarter, strftime(d, '%Y-%m') AS year_month
+FROM (SELECT unnest(generate_series(CAST(MIN(transaction_date) AS TIMESTAMP), CAST(MAX(transaction_date) AS TIMESTAMP), INTERVAL 1 DAY)) AS d FROM st)"""
+
 ORACLE_SQL = {
+    "filtered_metric_requests": FILTERED_METRIC_REQUESTS_SQL,
+    "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "fact_inventory": FACT_INVENTORY_SQL,
+    "opportunity_amount_vs_sales": OPPORTUNITY_AMOUNT_VS_SALES_SQL,
+    "calendar_from_sale_dates": CALENDAR_FROM_SALE_DATES_SQL,
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
     "revenue_by_segment": REVENUE_BY_SEGMENT_SQL,
     "revenue_by_month": REVENUE_BY_MONTH_SQL,

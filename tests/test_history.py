@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.history import interval_checks, latest_per_key, scd1_upsert, scd2_history
 from retailflow.plans import silver
-from retailflow.plans.incremental import merge_history
+from retailflow.session import new_work_dir
+from retailflow.sources.buckets import BucketedTables
 from retailflow.jobs.layers import Layers
+from retailflow.jobs.merges import PRODUCT_HISTORY, KeyedTable, apply_changes
 
 from compare import normalized
 
@@ -42,10 +44,10 @@ def test_batches_in_any_order_give_same_history(spark):
     df = spark.createDataFrame(rows, "k string, seq int, v string, ts timestamp, op string")
     full = normalized([tuple(r) for r in build(df).collect()])
     stored_log = df.filter(F.col("seq") % 3 != 0)
-    merged, _ = merge_history(build(stored_log), stored_log, df.filter(F.col("seq") % 3 == 0), ["k"], build)
+    tables = BucketedTables(spark, new_work_dir(spark, "test_batches"), buckets=3)
+    for batch in (stored_log, df.filter(F.col("seq") % 3 == 0), df.filter(F.col("seq") % 3 == 0)):
+        merged = apply_changes(tables, KeyedTable("history", "k", build), batch)
     assert normalized([tuple(r) for r in merged.collect()]) == full
-    again, _ = merge_history(merged, df, df.filter(F.col("seq") % 3 == 0), ["k"], build)
-    assert normalized([tuple(r) for r in again.collect()]) == full
     checks = {r.check_name: r.violation_count for r in interval_checks(build(df), ["k"], "__START_AT", "__END_AT").collect()}
     assert checks == {"overlap": 0, "multiple_open": 0, "empty_interval": 0}
 
@@ -78,7 +80,9 @@ def test_product_history_merge_equals_full_build(spark, sf001):
     full = normalized([tuple(r) for r in silver.product_history(changes).collect()])
     stored_log = changes.filter(F.col("_commit_lsn") % 3 != 0)
     batch = changes.filter(F.col("_commit_lsn") % 3 == 0)
-    merged, log = merge_history(silver.product_history(stored_log), stored_log, batch, ["product_id"], silver.product_history)
+    tables = BucketedTables(spark, new_work_dir(spark, "test_product_merge"), buckets=4)
+    apply_changes(tables, PRODUCT_HISTORY, stored_log)
+    merged = apply_changes(tables, PRODUCT_HISTORY, batch)
     assert normalized([tuple(r) for r in merged.collect()]) == full
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailflow.jobs import merges, streams
 from retailflow.jobs.layers import Layers
-from retailflow.operators.quality import apply_drop_rules
-from retailflow.plans import gold, silver
-from retailflow.plans.incremental import daily_totals, refresh_fact, restated_days
+from retailflow.plans import silver
+from retailflow.plans.incremental import daily_totals
 from retailflow.session import new_work_dir
-from retailflow.sources.store import TableStore
+from retailflow.sources.buckets import BucketedTables
 
 from compare import normalized
 
@@ -21,35 +21,20 @@ def rows(df, drop=("processed_at",)):
     return normalized([tuple(r) for r in df.drop(*drop).collect()])
 
 
-def test_account_history_merge_equals_full(spark, sf001):
-    changes = Layers(spark, sf001).account_changes
-    late = F.unix_seconds("LastModifiedDate") % 3 == 0
-    store = TableStore(spark, new_work_dir(spark, "test_account_merge"))
-    name, keys, build = merges.ACCOUNT_HISTORY
-    merges.store_history(store, name, changes.filter(~late), build)
-    merged = merges.apply_history_batch(store, name, changes.filter(late), keys, build)
-    assert rows(merged) == rows(silver.account_history(changes))
-    again = merges.apply_history_batch(store, name, changes.filter(late), keys, build)
-    assert rows(again) == rows(merged)
-
-
-def test_opportunity_upsert_equals_full(spark, sf001):
-    changes = Layers(spark, sf001).opportunity_changes
-    late = F.unix_seconds("LastModifiedDate") % 3 == 0
-    store = TableStore(spark, new_work_dir(spark, "test_opportunity_upsert"))
-    merges.store_opportunity_state(store, changes.filter(~late))
-    merged = merges.apply_opportunity_batch(store, changes.filter(late))
-    assert rows(merged) == rows(silver.silver_opportunity(changes))
-    assert rows(merges.apply_opportunity_batch(store, changes.filter(late))) == rows(merged)
-
-
-def test_inventory_upsert_keeps_deletes(spark, odd):
-    changes = Layers(spark, odd).inventory_changes
-    late = F.col("_commit_lsn") % 3 == 0
-    store = TableStore(spark, new_work_dir(spark, "test_inventory_upsert"))
-    merges.store_inventory_state(store, changes.filter(~late))
-    merged = merges.apply_inventory_batch(store, changes.filter(late))
-    assert rows(merged) == rows(silver.silver_inventory(changes))
+@pytest.mark.parametrize("table, feed, late", [
+    (merges.ACCOUNT_HISTORY, "account_changes", "unix_seconds(LastModifiedDate) % 3 = 0"),
+    (merges.OPPORTUNITY, "opportunity_changes", "unix_seconds(LastModifiedDate) % 3 = 0"),
+    (merges.INVENTORY, "inventory_changes", "_commit_lsn % 3 = 0"),
+])
+def test_late_changes_give_what_all_changes_give(spark, odd, table, feed, late):
+    changes = getattr(Layers(spark, odd), feed)
+    tables = BucketedTables(spark, new_work_dir(spark, "test_merge"), buckets=4)
+    merges.apply_changes(tables, table, changes.where(f"NOT ({late})"))
+    merged = merges.apply_changes(tables, table, changes.where(late))
+    assert rows(merged) == rows(table.build(changes))
+    commits = tables.commits()
+    merges.apply_changes(tables, table, changes.where(late))
+    assert tables.commits() == commits
 
 
 def test_incremental_fact_equals_full_fact(spark, sf001):
