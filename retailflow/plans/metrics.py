@@ -7,19 +7,18 @@ that the grouping and filters use, then aggregates; non-additive measures
 Each output column carries the field's display name, synonyms and format in
 its metadata, for search and question answering on top of the results.
 
-``metric_by_dimension`` evaluates every measure at every single dimension in
-one pass over the fact: each fact row is expanded to one (dimension, value)
-entry per dimension, then one aggregation groups by (dimension, value).
-Product attributes are attached as an array per product id and exploded
-with ``posexplode_outer``; the other dimensions are emitted on the first
-element only, so a product id that occurs twice in the product dimension
-repeats only the product entries of a sale, exactly as a join of the fact to
-that dimension alone would. Everything stays in generated code: no lambda
-functions, no Python.
+``metric_by_dimension`` evaluates every measure at every single dimension from
+one pass over the fact. Sales are first summed for each pair of a key and a
+customer or product (five grouping sets, combined before the shuffle). Sums of
+these sums give the additive measures, and the pairs are the de-duplicated
+values that distinct counts need. Dimension tables are joined to the pairs, not to the
+sales. A product id that occurs twice in the product dimension repeats only
+the product entries, exactly as a join of the fact to that dimension alone would.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -240,38 +239,56 @@ class MetricModel:
     ) -> DataFrame:
         """Every measure at every single dimension, one row per (dimension, value)."""
         dims = [DIMENSIONS_BY_KEY[k] for k in dimensions]
-        rows = self.fact.select(*MEASURE_INPUTS, "date_key", "payment_mode", "sales_channel", "store_id")
-        for source in (CALENDAR, CUSTOMER):
-            wanted = [d for d in dims if d.source == source]
-            if wanted:
-                key = JOIN_KEYS[source]
-                table = self.tables[source].select(key, *[F.col(d.column).alias(f"__d_{d.key}") for d in wanted])
+        of = {source: [d for d in dims if d.source == source] for source in (FACT, CALENDAR, PRODUCT, CUSTOMER)}
+        codes = list(dict.fromkeys(d.column for d in of[FACT])) or ["payment_mode"]
+        keys = ["date_key", "product_id", "customer_id", *codes]
+        sets = [["date_key", "customer_id"], ["date_key", "product_id"], ["product_id", "customer_id"],
+                [*codes, "customer_id"], [*codes, "product_id"]]
+        amounts = ("quantity", "gross_amount", "net_sales_amount", "discount_amount")
+        pairs = self.fact.groupingSets([[F.col(c) for c in s] for s in sets], *keys).agg(
+            F.grouping_id().alias("__missing"), F.count(F.lit(1)).alias("__sales"), *[F.sum(c).alias(c) for c in amounts]
+        )
+        # grouping_id has a bit for each key that a set leaves out, the first key highest.
+        missing = [sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in s) for s in sets]
+        by_day, day_products, product_customers, by_code, code_products = (F.col("__missing") == m for m in missing)
+        added = ~(day_products | code_products)
+        rows = pairs.withColumns({c: F.when(added, F.col(c)) for c in ("__sales", *amounts)})
+        rows = rows.withColumns({"__product_of": F.when(product_customers, F.col("product_id")), "__customer_of": F.when(product_customers, F.col("customer_id"))})
+        for source, key in ((CALENDAR, "date_key"), (CUSTOMER, "__customer_of")):
+            if of[source]:
+                table = self.tables[source].select(F.col(JOIN_KEYS[source]).alias(key), *[F.col(d.column).alias(f"__d_{d.key}") for d in of[source]])
                 rows = rows.join(_sized(source, table), key, "left")
-        product_dims = [d for d in dims if d.source == PRODUCT]
-
-        def entry(name: str, value: Column) -> Column:
-            return F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("dimension_value"))
-
-        single = [
-            entry(d.display, F.col(d.column) if d.source == FACT else F.col(f"__d_{d.key}"))
-            for d in dims if d.source != PRODUCT
-        ]
-        entries = F.array(*single)
-        if product_dims:
-            # One row per matching product version (or one unmatched row);
-            # the other dimensions are emitted on the first of them only.
-            per_product = self.tables[PRODUCT].groupBy("product_id").agg(
-                F.collect_list(F.struct(*[F.col(d.column).alias(d.key) for d in product_dims])).alias("__products")
+
+        def entries(source: str, value: Callable[[Dimension], Column]) -> Column:
+            found = [F.struct(F.lit(d.display).alias("dimension"), value(d).cast("string").alias("dimension_value")) for d in of[source]]
+            return F.array(*found).cast(ENTRY_ARRAY_TYPE)
+
+        joined = lambda d: F.col(f"__d_{d.key}")
+        of_pair = entries(CUSTOMER, joined)
+        if of[PRODUCT]:
+            # One row per version of the product (or one without any); the customer's
+            # dimensions are emitted on the first of them only.
+            versions = self.tables[PRODUCT].groupBy(F.col("product_id").alias("__product_of")).agg(
+                F.collect_list(F.struct(*[F.col(d.column).alias(d.key) for d in of[PRODUCT]])).alias("__products")
             )
-            rows = rows.join(per_product, "product_id", "left").select(
-                "*", F.posexplode_outer("__products").alias("__pos", "__product")
+            rows = rows.join(versions, "__product_of", "left").select("*", F.posexplode_outer("__products").alias("__pos", "__product"))
+            first = F.coalesce(F.col("__pos"), F.lit(0)) == 0
+            of_pair = F.concat(
+                F.when(first, of_pair).otherwise(F.array().cast(ENTRY_ARRAY_TYPE)), entries(PRODUCT, lambda d: F.col("__product")[d.key])
             )
-            first = F.col("__pos").isNull() | (F.col("__pos") == 0)
-            product_entries = F.array(*[entry(d.display, F.col("__product")[d.key]) for d in product_dims])
-            entries = F.concat(F.when(first, entries).otherwise(F.array().cast(ENTRY_ARRAY_TYPE)), product_entries)
-        exploded = rows.select(*MEASURE_INPUTS, F.inline(entries))
+        every = F.when(by_day | day_products, entries(CALENDAR, joined)).when(product_customers, of_pair).otherwise(
+            entries(FACT, lambda d: F.col(d.column))
+        )
+        exploded = rows.select("customer_id", "product_id", "__sales", *amounts, F.inline(every))
+        kinds = {f.name: f.dataType.simpleString() for f in pairs.schema.fields}
+
+        def over_pairs(sql: str) -> str:
+            """The measure over sums per pair: counts become sums, and sums keep the type that they have over sales."""
+            return re.sub(r"sum\((\w+)\)", lambda m: f"cast(sum({m[1]}) AS {kinds[m[1]]})", sql.replace("count(1)", "sum(__sales)"))
+
+        chosen = [MEASURES_BY_KEY[m] for m in measures]
         return exploded.groupBy("dimension", "dimension_value").agg(
-            *[MEASURES_BY_KEY[m].column() for m in measures]
+            *[F.expr(over_pairs(m.sql)).alias(m.key, metadata=field_metadata(m)) for m in chosen]
         )
 
     # -- catalog ---------------------------------------------------------
