@@ -23,6 +23,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,16 +185,24 @@ class MetricModel:
     def fields_of(self, condition: Column | str) -> list[str]:
         """The dimensions and fact columns that a condition names, as Spark resolves them."""
         found: list[str] = []
-        while True:
-            known = self.fact.sparkSession.range(0).select(F.lit(None).alias("__none"), *[F.lit(None).alias(n) for n in found])
-            try:
-                known.where(condition).schema
-                return found
-            except AnalysisException as unknown:
-                name = (unknown.getMessageParameters() or {}).get("objectName", "").replace("`", "")
-                if name not in DIMENSIONS_BY_KEY and name not in self.fact.columns:
-                    raise
-                found.append(name)
+        # Spark logs every name it can't resolve, which is how the names are found here.
+        loggers = [PySparkLogger.getLogger(f"{kind}QueryContextLogger") for kind in ("SQL", "DataFrame")]
+        for logger in loggers:
+            logger.disabled = True
+        try:
+            while True:
+                known = self.fact.sparkSession.range(0).select(F.lit(None).alias("__none"), *[F.lit(None).alias(n) for n in found])
+                try:
+                    known.where(condition).schema
+                    return found
+                except AnalysisException as unknown:
+                    name = (unknown.getMessageParameters() or {}).get("objectName", "").replace("`", "")
+                    if name in found or (name not in DIMENSIONS_BY_KEY and name not in self.fact.columns):
+                        raise
+                    found.append(name)
+        finally:
+            for logger in loggers:
+                logger.disabled = False
 
     # -- requests --------------------------------------------------------
     def query(

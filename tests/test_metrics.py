@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from retailflow.jobs.layers import Layers
@@ -39,3 +41,13 @@ def test_additive_measures_sum_to_kpi_for_fact_dimensions(spark, sf001):
         F.sum("transaction_count"), F.sum("total_quantity_sold")
     ).first()
     assert tuple(by_mode) == tuple(total)
+
+
+def test_conditions_join_only_the_tables_they_name(spark, odd):
+    model = Layers(spark, odd).model
+    assert sorted(model.fields_of("(is_weekend OR category = 'state') AND selling_price > 5")) == ["category", "is_weekend", "selling_price"]
+    assert model.fields_of((F.col("quantity") > 1) | F.col("city").isNull()) == ["quantity", "city"]
+    with pytest.raises(AnalysisException):
+        model.fields_of("no_such_field = 1")
+    counted = model.query(["transaction_count"], where="quantity > 1 AND payment_mode = 'UPI'").first()[0]
+    assert counted == model.fact.where("quantity > 1 AND payment_mode = 'UPI'").count()
