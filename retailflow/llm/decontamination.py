@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.joins import spread_join
 from retailflow.llm.spans import Texts, mix, ngrams, slices
+from retailflow.session import checkpoint_root
 
 #: Lower-case words: everything but ASCII punctuation, white space and control characters.
 _NOT_WORDS = np.isin(np.arange(256), [*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -19,24 +20,8 @@ _NOT_WORDS = np.isin(np.arange(256), [*range(0x30), *range(0x3A, 0x61), *range(0
 _SLOTS = 1 << 26
 
 
-def _winnowed(hashes: np.ndarray, bounds: np.ndarray, span: int) -> np.ndarray:
-    """Indexes of the hashes that are the smallest of some ``span`` consecutive ones of their text."""
-    n = len(hashes) - span + 1
-    if n < 1:
-        return np.zeros(0, np.int64)
-    low = hashes[:n].copy()
-    for k in range(1, span):
-        np.minimum(low, hashes[k : k + n], out=low)
-    end = np.repeat(bounds[1:], np.diff(bounds))
-    low[np.arange(span, len(hashes) + 1) > end[:n]] = 0  # such a window would reach into the next text
-    best = np.zeros(len(hashes), np.uint64)
-    for k in range(span):
-        np.maximum(best[k : k + n], low, out=best[k : k + n])
-    return np.flatnonzero(best == hashes)
-
-
-class Fingerprints:
-    """Fingerprints of texts, each with the hashes of the words around it, for a shortest shared span of ``span`` words."""
+class Windows:
+    """Runs of words of each text, with the fingerprint that winnowing keeps for them."""
 
     def __init__(self, texts: pa.Array, span: int, n: int) -> None:
         self.span, self.n = span, n
@@ -45,30 +30,36 @@ class Fingerprints:
         self.words = found.hashes(starts, ends)
         self.n_words = np.diff(self.first)
 
-    def spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Winnowed fingerprints of runs of n words: hash, first word, and words around it (nearest first, left then right)."""
-        hashes, at = ngrams(self.words, self.first, self.n)
-        keep = _winnowed(hashes, np.searchsorted(at, self.first), self.span - self.n + 1)
-        return hashes[keep], at[keep]
+    def of(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All runs of ``length`` words: fingerprint, hash and first word.
 
-    def whole(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """All runs of ``length`` words, for items that have no more."""
+        The fingerprint is the smallest hash of n words in the run; a run of fewer than ``span`` words is its own.
+        """
         hashes, at = ngrams(self.words, self.first, length)
-        return mix(hashes + np.uint64(length)), at
-
-    def around(self, at: np.ndarray, missing: int) -> np.ndarray:
-        """Hashes of the words before (nearest first) and after each run; ``missing`` stands beyond the text."""
-        text = np.searchsorted(self.first, at, "right") - 1
-        reach = self.span - self.n
-        places = np.concatenate([at[:, None] - 1 - np.arange(reach), at[:, None] + self.n + np.arange(reach)], 1)
-        inside = (places >= self.first[text][:, None]) & (places < self.first[text + 1][:, None])
-        return np.where(inside, self.words[np.where(inside, places, 0)], np.uint64(missing))
-
-
-def _rows(values: np.ndarray) -> pa.Array:
-    """A two-dimensional array as one list for each row."""
-    n, width = values.shape
-    return pa.ListArray.from_arrays(np.arange(0, n * width + 1, width or 1, dtype=np.int32)[: n + 1] if width else np.zeros(n + 1, np.int32), np.ascontiguousarray(values).reshape(-1).view(np.int64))
+        whole = mix(hashes + np.uint64(length))
+        if length < self.span or not len(at):
+            return whole, whole, at
+        grams, places = ngrams(self.words, self.first, self.n)
+        k = np.searchsorted(places, at)
+        low = grams[k]
+        for step in range(1, length - self.n + 1):
+            np.minimum(low, grams[k + step], out=low)
+        return low, whole, at
+
+    def owner(self, at: np.ndarray) -> np.ndarray:
+        """The text that each word stands in."""
+        return np.searchsorted(self.first, at, "right") - 1
+
+
+def _items_of(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add ``item_ids`` to rows with ``groups``: items are looked up once for each different set of groups."""
+    sets = found.where(F.size("groups") > 0).select(F.xxhash64("groups").alias("set"), "groups").dropDuplicates(["set"])
+    items = windows.select("group", "items").dropDuplicates(["group"])
+    named = (
+        sets.select("set", F.explode("groups").alias("group")).join(items, "group").groupBy("set")
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"))
+    )
+    return found.withColumn("set", F.when(F.size("groups") > 0, F.xxhash64("groups")).otherwise(F.xxhash64("row"))).join(named, "set", "left")
 
 
 def find_test_items(
@@ -78,90 +69,72 @@ def find_test_items(
 
     Winnowing keeps the smallest hash of every ``span - n + 1`` consecutive runs of n words, in
     documents and items alike, so each shared run of ``span`` words has a fingerprint in common.
-    Matches are extended word by word and kept if they reach ``span`` words. An item with fewer
-    words counts as one run. Letters A-Z count as lower case; punctuation separates words.
+    Where a fingerprint is shared, it is extended to the ``span`` words it was kept for, and these are
+    joined. Items that share a run are one row of that join. An item with fewer words counts as one run. Letters A-Z count as lower case; punctuation separates words.
     Returns, for every row of ``docs``: ``key``, ``n_words``, ``n_hit`` (words in matches),
     ``matches`` (merged word intervals' parts) and ``item_ids`` (strings, sorted). A null text has
     no words, neither have items with null text match anything; items without an id mark words
     but are not listed; repeated rows each get their own result.
     """
-    reach = span - n
 
     def item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                prints = Fingerprints(part.column("text"), span, n)
-                hashes, at = prints.spans()
-                whole, starts = [], []
-                for length in np.unique(prints.n_words[(prints.n_words > 0) & (prints.n_words < span)]):
-                    found, where = prints.whole(int(length))
-                    mine = np.isin(where, prints.first[:-1][prints.n_words == length])
-                    whole.append((found[mine], where[mine], np.full(mine.sum(), length)))
-                wide = prints.n_words[np.searchsorted(prints.first, at, "right") - 1] >= span
-                whole.insert(0, (hashes[wide], at[wide], np.full(wide.sum(), span)))
-                hashes, at, sizes = (np.concatenate(x) for x in zip(*whole))
-                text = np.searchsorted(prints.first, at, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("item").take(pa.array(text)), pa.array(hashes.view(np.int64)), pa.array(sizes.astype(np.int32)), _rows(prints.around(at, 1))],
-                    ["item", "fingerprint", "size", "around"],
-                )
-
-    known = items.select(F.col(item_key).cast("string").alias("item"), F.col(item_text).alias("text")).mapInArrow(item_rows, "item string, fingerprint long, size int, around array<long>")
+                texts = Windows(part.column("text"), span, n)
+                for length in np.unique(np.minimum(texts.n_words[texts.n_words > 0], span)):
+                    prints, hashes, at = texts.of(int(length))
+                    whole = np.minimum(texts.n_words[texts.owner(at)], span) == length
+                    text = pa.array(texts.owner(at[whole]))
+                    sizes = np.full(len(text), length, np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("item").take(text), pa.array(prints[whole].view(np.int64)), pa.array(hashes[whole].view(np.int64)), pa.array(sizes)], ["item", "fingerprint", "window", "size"]
+                    )
+
+    checkpoint_root(docs.sparkSession)
+    known = items.select(F.col(item_key).cast("string").alias("item"), F.col(item_text).alias("text")).mapInArrow(item_rows, "item string, fingerprint long, window long, size int")
+    windows = known.groupBy("window", "size", "fingerprint").agg(F.array_sort(F.collect_set("item")).alias("items")).withColumn("group", F.xxhash64("items")).checkpoint()
     slot = F.pmod("fingerprint", F.lit(_SLOTS)) + 1
     table = np.zeros(_SLOTS // 8, np.uint8)
-    for row in known.groupBy(F.bitmap_bucket_number(slot).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect():
+    for row in windows.groupBy(F.bitmap_bucket_number(slot).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect():
         table[(row.k - 1) * 4096 : row.k * 4096] = np.frombuffer(row.bits, np.uint8)
-    short = [row.size for row in known.where(F.col("size") < span).select("size").distinct().collect()]
+    lengths = [row.size for row in windows.select("size").distinct().collect()]
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def doc_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
-                prints = Fingerprints(part.column("text"), span, n)
-                found = []
-                for length in [span, *short]:
-                    hashes, at = prints.spans() if length == span else prints.whole(length)
-                    place = hashes % np.uint64(_SLOTS)
+                texts = Windows(part.column("text"), span, n)
+                found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+                for length in lengths:
+                    prints, hashes, at = texts.of(length)
+                    place = prints % np.uint64(_SLOTS)
                     maybe = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
                     found.append((hashes[maybe], at[maybe], np.full(maybe.sum(), length)))
                 hashes, at, sizes = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(at, kind="stable")
                 hashes, at, sizes = hashes[order], at[order], sizes[order]
-                text = np.searchsorted(prints.first, at, "right") - 1
                 maybe = pa.StructArray.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(sizes.astype(np.int32)), _rows(prints.around(at, 0)), pa.array((at - prints.first[text]).astype(np.int32))],
-                    ["fingerprint", "size", "around", "at"],
+                    [pa.array(hashes.view(np.int64)), pa.array(sizes.astype(np.int32)), pa.array((at - texts.first[texts.owner(at)]).astype(np.int32))], ["window", "size", "at"]
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(prints.n_words), pa.ListArray.from_arrays(np.searchsorted(at, prints.first).astype(np.int32), maybe)], ["id", "n_words", "maybe"]
+                    [part.column("id"), pa.array(texts.n_words), pa.ListArray.from_arrays(np.searchsorted(at, texts.first).astype(np.int32), maybe)], ["id", "n_words", "maybe"]
                 )
 
     found = (
         docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-        .mapInArrow(doc_rows, f"id {dict(docs.dtypes)[key]}, n_words long, maybe array<struct<fingerprint:long,size:int,around:array<long>,at:int>>")
+        .mapInArrow(doc_rows, f"id {dict(docs.dtypes)[key]}, n_words long, maybe array<struct<window:long,size:int,at:int>>")
         .withColumn("row", F.monotonically_increasing_id())
         .select("row", "id", "n_words", F.explode_outer("maybe").alias("m"))
-        .select("row", "id", "n_words", "m.at", F.col("m.around").alias("ours"), F.coalesce("m.size", F.lit(-1)).alias("size"), F.coalesce("m.fingerprint", F.xxhash64("row")).alias("fingerprint"))
+        .select("row", "id", "n_words", "m.at", F.coalesce("m.size", F.lit(-1)).alias("size"), F.coalesce("m.window", F.xxhash64("row")).alias("window"))
     )
-    joined = spread_join(found, known, ["fingerprint", "size"], "row")
-
-    def equal(start: int) -> F.Column:
-        """How many words from the run on are equal, on the side that starts at ``start``."""
-        side = F.zip_with(F.slice("ours", start, reach), F.slice("around", start, reach), lambda x, y: x == y)
-        stop = F.array_position(side, F.lit(False))
-        return F.when(stop == 0, F.lit(reach)).otherwise(stop - 1).cast("int")
-
-    left, right = (F.when(F.col("size") == span, equal(k)).otherwise(0) for k in (1, reach + 1))
-    wide = F.when(F.col("size") == span, n).otherwise(F.col("size"))
-    sided = joined.withColumns({"start": F.col("at") - left, "end": F.col("at") + wide + right})
-    real = F.col("around").isNotNull() & (F.col("end") - F.col("start") >= F.col("size"))
-    grouped = sided.groupBy("row").agg(
-        F.first("id").alias(key),
+    joined = spread_join(found, windows.select("window", "size", "group"), ["window", "size"], "row")
+    grouped = joined.groupBy("row").agg(
+        F.first("id").alias("id"),
         F.first("n_words").alias("n_words"),
-        F.array_sort(F.collect_set(F.when(real, F.struct("start", "end")))).alias("matches"),
-        F.array_sort(F.collect_set(F.when(real, F.col("item")))).alias("item_ids"),
-    )
+        F.array_sort(F.collect_set(F.when(F.col("group").isNotNull(), F.struct(F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))))).alias("matches"),
+        F.array_sort(F.collect_set("group")).alias("groups"),
+    ).checkpoint()
     union = F.aggregate(
         "matches",
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("end")),
@@ -170,4 +143,4 @@ def find_test_items(
         ),
         lambda done: done["n"],
     )
-    return grouped.select(key, "n_words", union.alias("n_hit"), "matches", "item_ids")
+    return _items_of(grouped, windows).select(F.col("id").alias(key), "n_words", union.alias("n_hit"), "matches", F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
