@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<(?=[a-zA-Z/!?])([/!?]?)([a-zA-Z][\w:-]*|)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S | re.I)
+_TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<(?=[a-zA-Z/!?])([/!?]?)([a-zA-Z][\w:-]*|)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*)>?", re.S | re.I)
 _CLASSES = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -21,9 +21,10 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins
 
 #: Elements that hold no article text wherever they stand, and names of such parts in class, id or role.
 ASIDE = frozenset("nav header footer aside form button menu dialog iframe object title".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|login|menu|nav\w*|newsletter|notice|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
-)
+_ASIDE_WORD = r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|login|menu|nav\w*|newsletter|notice|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+#: Words that say which part or kind of an aside is meant; with any other word, as in share-price, a name is no aside's.
+_PART_WORD = r"(?:area|articles?|bar|block|bottom|box|buttons?|container|content|form|global|group|icons?|inner|items?|left|links?|list|main|media|outer|page|posts?|primary|right|secondary|section|site|slot|top|unit|wrap(?:per)?|\d+)"
+ASIDE_NAMES = re.compile(rf"(?:^|\s)(?:{_PART_WORD}[_-]+)*{_ASIDE_WORD}(?:[_-]+(?:{_PART_WORD}|{_ASIDE_WORD}))*(?=\s|$)", re.I)
 #: Elements that no class, id or role makes an aside.
 WHOLE = frozenset("html body main article".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
