@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailflow.llm.spans import mix, slices
 
@@ -85,7 +86,7 @@ class Marks:
 Rewrite = Callable[[pa.RecordBatch, Marks], pa.RecordBatch]
 
 
-def rewrite_repeats(docs: DataFrame, parts: Parts, rewrite: Rewrite, schema: str, key: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
+def rewrite_repeats(docs: DataFrame, parts: Parts, rewrite: Rewrite, schema: str | StructType, key: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """Call ``rewrite`` with all texts (columns ``key``, ``keep`` and ``_text``) and the parts that a text of smaller id has too.
 
     Rows of one id count as one text; those without an id have no marks and mark no others. Two

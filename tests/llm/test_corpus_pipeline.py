@@ -31,3 +31,12 @@ def test_repeated_ids_keep_their_different_texts(spark, docs):
     a, b, c = text("a"), text("b"), text("c")
     rows = docs((5, a), (5, b), (5, b), (7, a + " more"), (3, c), (9, c), (None, a), (None, a), (None, b))
     assert left(corpus_pipeline.near_dedup(spark, rows, "")) == [(3, c), (5, a), (5, b), (None, a), (None, b)]
+
+
+def test_lines_go_whatever_other_columns_are_named(spark):
+    notice = "A notice that several pages have"
+    rows = [(1, f"{notice}\none", 1, "a", 5), (2, f"{notice}\ntwo", 2, "b", 6), (3, notice, 3, "c", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, group int, kept_text string, n_lines int")
+    found = corpus_pipeline.line_dedup(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [rows[0], (2, "two", 2, "b", 6)]
