@@ -36,9 +36,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop lines that an earlier document has, and documents that have no text left."""
-    rest = [x for x in docs.columns if x not in ("doc_id", "text", "n_chars")]
-    found = remove_repeated_lines(docs, keep=rest).withColumn("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return found.where(F.trim("kept_text") != "").withColumnRenamed("kept_text", "text").select(docs.columns)
+    found = remove_repeated_lines(docs, keep=docs.columns).where(F.trim("kept_text") != "")
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    return found.select(*[new.get(x, F.col(f"others.`{x}`")).cast(docs.schema[x].dataType).alias(x) for x in docs.columns])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
