@@ -674,7 +674,50 @@ CALENDAR_FROM_SALE_DATES_SQL = _with(SILVER_TRANSACTIONS_CTE) + """SELECT CAST(s
   isodow(d) >= 6 AS is_weekend, isodow(d) < 6 AS is_weekday, year(d) || '-Q' || quarter(d) AS year_quarter, strftime(d, '%Y-%m') AS year_month
 FROM (SELECT unnest(generate_series(CAST(MIN(transaction_date) AS TIMESTAMP), CAST(MAX(transaction_date) AS TIMESTAMP), INTERVAL 1 DAY)) AS d FROM st)"""
 
+CUSTOMER_RETENTION_SQL = _FACT + """, bought AS (
+  SELECT customer_id, transaction_date AS d, net_sales_amount FROM fact
+  WHERE quantity > 0 AND customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+first AS (SELECT customer_id, MIN(d) AS f FROM bought GROUP BY 1),
+size AS (SELECT strftime(f, '%Y-%m') AS cohort_month, COUNT(*) AS cohort_size FROM first GROUP BY 1)
+SELECT s.cohort_month, CAST(datediff('month', f, d) AS INTEGER) AS months_since, ANY_VALUE(cohort_size) AS cohort_size,
+       COUNT(DISTINCT customer_id) AS active_customers, CAST(SUM(net_sales_amount) AS DECIMAL(22,2)) AS total_revenue
+FROM bought JOIN first USING (customer_id) JOIN size s ON s.cohort_month = strftime(f, '%Y-%m') GROUP BY 1, 2"""
+
+CUSTOMER_MASTER_MAP_SQL = f"""WITH RECURSIVE customers AS ({DIM_CUSTOMER_SQL}),
+link AS (SELECT a.customer_id AS a, b.customer_id AS b FROM customers a JOIN customers b
+         ON (upper(trim(a.customer_name)) = upper(trim(b.customer_name)) AND trim(a.customer_name) <> '')
+         OR (upper(trim(a.website)) = upper(trim(b.website)) AND trim(a.website) <> '')),
+reach AS (SELECT customer_id AS a, customer_id AS b FROM customers
+          UNION SELECT r.a, l.b FROM reach r JOIN link l ON r.b = l.a)
+SELECT customer_id, customer_name, MIN(b) AS master_customer_id, COUNT(*) AS account_count
+FROM customers JOIN reach ON a = customer_id GROUP BY 1, 2"""
+
+CUSTOMER_RESOLUTION_SQL = _with(SILVER_TRANSACTIONS_CTE, OPPORTUNITY_CTE) + """,
+now AS (SELECT upper(trim(Name)) AS k, AccountId AS a, 'current' AS kind FROM opp WHERE Name IS NOT NULL),
+offer AS (
+  SELECT * FROM now UNION ALL
+  SELECT upper(trim(h.Name)), o.AccountId, 'former' FROM opportunity_changes h JOIN opp o ON h.Id = o.Id
+  WHERE h.Name IS NOT NULL AND upper(trim(h.Name)) NOT IN (SELECT k FROM now)),
+found AS (SELECT k, COUNT(DISTINCT a) AS n, MIN(a) AS a, MIN(kind) AS kind FROM offer WHERE a IS NOT NULL GROUP BY k)
+SELECT upper(trim(opportunity_name)) AS name_key, MIN(CASE WHEN n = 1 THEN a END) AS customer_id,
+       MIN(CASE WHEN n = 1 THEN kind WHEN n > 1 THEN 'ambiguous' ELSE 'unknown' END) AS resolution,
+       COUNT(*) AS transaction_count, CAST(SUM(net_sales_amount) AS DECIMAL(22,2)) AS total_revenue
+FROM st LEFT JOIN found ON k = upper(trim(opportunity_name)) WHERE opportunity_name IS NOT NULL GROUP BY 1"""
+
+PRODUCT_DISPLAY_NAMES_SQL = _with(PRODUCT_HISTORY_CTE) + f""", products AS ({DIM_PRODUCT_SQL}),
+word AS (SELECT w, COUNT(*) AS n FROM (SELECT unnest(string_split(product_name, ' ')) AS w FROM ph) WHERE w <> '' GROUP BY w),
+usual AS (SELECT w, lower(w) AS l FROM word QUALIFY row_number() OVER (PARTITION BY lower(w) ORDER BY n DESC, w) = 1),
+part AS (SELECT product_name, unnest(string_split(product_name, ' ')) AS w, generate_subscripts(string_split(product_name, ' '), 1) AS i
+         FROM (SELECT DISTINCT product_name FROM products)),
+shown AS (SELECT product_name, string_agg(coalesce(u.w, p.w), ' ' ORDER BY i) AS display_name
+          FROM part p LEFT JOIN usual u ON u.l = lower(p.w) GROUP BY 1)
+SELECT product_id, product_name, display_name FROM products LEFT JOIN shown USING (product_name)"""
+
 ORACLE_SQL = {
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "customer_master_map": CUSTOMER_MASTER_MAP_SQL,
+    "customer_resolution": CUSTOMER_RESOLUTION_SQL,
+    "product_display_names": PRODUCT_DISPLAY_NAMES_SQL,
     "filtered_metric_requests": FILTERED_METRIC_REQUESTS_SQL,
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "fact_inventory": FACT_INVENTORY_SQL,

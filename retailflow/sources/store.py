@@ -61,14 +61,19 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._committed_versions(name))
 
+    def versions(self, name: str) -> list[int]:
+        """Numbers of all complete versions of ``name``, oldest first."""
+        return self._committed_versions(name)
+
     def location(self, name: str) -> str:
         versions = self._committed_versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return f"{self.root}/{name}/v={versions[-1]:06d}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The newest version of ``name``, or the given one."""
+        return self.spark.read.parquet(f"{self.root}/{name}/v={version:06d}" if version else self.location(name))
 
     def write(
         self,

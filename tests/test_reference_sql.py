@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from retailflow.jobs import checks, reports, streams, tables
+from retailflow.jobs import checks, customers, reports, streams, tables
 from retailflow.plans.sql import ORACLE_SQL
 
 from compare import assert_same_rows
 
-JOB_MODULES = (reports, tables, checks, streams)
+JOB_MODULES = (reports, tables, checks, streams, customers)
 
 
 def job(name):
@@ -29,6 +29,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["revenue_by_category", "kpi_summary", "product_history", "top_customers",
-                                  "transaction_quality_report", "duplicate_transaction_ids"])
+                                  "transaction_quality_report", "duplicate_transaction_ids", "customer_retention",
+                                  "product_display_names"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(job(name)(spark, odd), odd, ORACLE_SQL[name])
