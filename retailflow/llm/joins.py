@@ -1,12 +1,10 @@
-"""Joins of rows with frequent keys, and groups of linked rows."""
+"""Joins of rows with frequent keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.session import checkpoint_root
-
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: list[str], by: str, how: str = "left", parts: int = 16) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``, with the rows of one key dealt to ``parts`` tasks by column ``by``.
@@ -17,26 +15,3 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: list[str], by: str, how:
     salted = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
     copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return salted.join(copies, [*on, "_part"], how).drop("_part")
-
-
-def linked_groups(links: DataFrame) -> DataFrame:
-    """The smallest id that each id of ``links`` (long columns ``a`` and ``b``) is linked to, over any number of steps.
-
-    Alternates two steps until nothing changes: every id passes the smallest id next to it on to
-    its larger neighbours, then to its smaller ones. Rounds grow with the logarithm of the longest
-    chain. Returns ``id`` and ``group_id`` for the ids that are not the smallest of their group.
-    """
-    checkpoint_root(links.sparkSession)
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = edges.groupBy("a").agg(F.min("b").alias("low"))
-        down = edges.join(low, "a")
-        edges = down.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.select("a", "low")).distinct().checkpoint()
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("group_id"))
-        before = state
