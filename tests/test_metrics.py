@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from retailflow.jobs.layers import Layers
-from retailflow.plans.metrics import DIMENSIONS, MEASURES
+from retailflow.plans.metrics import DIMENSIONS, MEASURES, MetricModel
 
 from compare import normalized
 
@@ -51,3 +53,19 @@ def test_conditions_join_only_the_tables_they_name(spark, odd):
         model.fields_of("no_such_field = 1")
     counted = model.query(["transaction_count"], where="quantity > 1 AND payment_mode = 'UPI'").first()[0]
     assert counted == model.fact.where("quantity > 1 AND payment_mode = 'UPI'").count()
+
+
+def optimized(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_dimension_tables_meet_rows_by_their_own_keys(spark, odd):
+    """A key that is empty for most rows would bring these rows together in one task."""
+    joins = re.findall(r"Join LeftOuter, \((\w+)#\d+ = (\w+)#", optimized(Layers(spark, odd).model.metric_by_dimension()))
+    assert joins and {key for pair in joins for key in pair} <= {"__name_key", "date_key", "product_id", "customer_id"}
+
+
+def test_sums_alone_need_no_pairs_of_customers_and_products(spark, odd, monkeypatch):
+    monkeypatch.setattr(MetricModel, "_distinct_members", lambda *_: pytest.fail("no distinct count was asked for"))
+    found = Layers(spark, odd).model.metric_by_dimension(measures=("transaction_count",))
+    assert found.columns == ["dimension", "dimension_value", "transaction_count"]
