@@ -128,3 +128,16 @@ def test_many_small_parts_are_joined(spark):
         run.commit()
     assert {len(parts) for parts in tables.listing()["tables"]["numbers"]["parts"].values()} == {1}
     assert sorted(r.id for r in tables.read("numbers").collect()) == list(range(40))
+
+
+def test_rows_of_one_bucket_are_written_where_they_are(spark, tmp_path):
+    from retailflow.sources.buckets import BucketedTables
+
+    tables = BucketedTables(spark, str(tmp_path), buckets=2)
+    run = tables.begin()
+    assert run.write_bucket("sales", spark.range(0, 30, 1, 3), 1) == {1}
+    assert run.write_bucket("sales", spark.range(0), 0) == set()
+    run.commit()
+    [(_, bucket, path)] = tables.paths("sales")
+    assert bucket == 1 and len(list((tmp_path / path.removeprefix(f"{tmp_path}/")).glob("*.parquet"))) == 3
+    assert sorted(r.id for r in tables.read("sales").collect()) == list(range(30))
