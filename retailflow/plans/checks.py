@@ -72,14 +72,17 @@ def landing_header_check(landing: DataFrame, expected: Sequence[str] = EXPECTED_
 def duplicate_transaction_ids(bronze: DataFrame) -> DataFrame:
     """Ids on several bronze rows: rows, distinct business versions and files."""
     version = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in POS_BUSINESS_COLUMNS])
-    repeated = bronze.groupBy("transaction_id").count().filter("transaction_id IS NOT NULL AND count > 1")
+    file = F.when(F.col("_source_file").isNotNull(), F.xxhash64("_source_file"))
+    # Rows are reduced to their id and two hashes before they are shuffled.
+    rows = bronze.filter("transaction_id IS NOT NULL").select("transaction_id", version.alias("version"), file.alias("file"))
+    repeated = rows.groupBy("transaction_id").count().filter("count > 1")
     return (
-        bronze.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
+        rows.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(version).alias("version_count"),
-            F.count_distinct("_source_file").alias("file_count"),
+            F.count_distinct("version").alias("version_count"),
+            F.count_distinct("file").alias("file_count"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailflow.jobs import checks, reports, tables
 from retailflow.jobs.layers import Layers
 from retailflow.operators.history import latest_per_key
-from retailflow.plans import silver
+from retailflow.plans import checks as check_plans, silver
 from retailflow.plans.metrics import DIMENSIONS, PRODUCT
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -80,3 +80,9 @@ def test_additive_measures_sum_to_total_per_dimension(spark, odd):
             assert sums[d.display] == (total.transaction_count, total.total_quantity_sold), d.display
         else:
             assert sums[d.display][0] >= total.transaction_count
+
+
+def test_repeated_ids_are_found_on_narrow_rows(spark, sf001):
+    plan = check_plans.duplicate_transaction_ids(Layers(spark, sf001).bronze_transactions)._jdf.queryExecution().optimizedPlan().toString()
+    above, join, _ = plan.partition("Join LeftSemi")
+    assert join and "selling_price" not in above and "_source_file" not in above
