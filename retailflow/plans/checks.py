@@ -16,7 +16,7 @@ from retailflow.operators.history import END_AT, START_AT, interval_checks, late
 from retailflow.operators.quality import Rule
 from retailflow.operators.sequence import needs_split, with_neighbor
 from retailflow.plans.silver import OPPORTUNITY_STAGES, PAYMENT_MODES
-from retailflow.sources.feeds import POS_BUSINESS_COLUMNS
+from retailflow.sources.feeds import POS_BUSINESS_COLUMNS, deal_evenly
 
 # Header of a point-of-sale CSV file, in the declared column order.
 EXPECTED_POS_HEADER = POS_BUSINESS_COLUMNS
@@ -92,7 +92,8 @@ def deduplicated_transactions(bronze: DataFrame) -> DataFrame:
     cols = [*POS_BUSINESS_COLUMNS, "_ingestion_timestamp", "_source_file"]
     rows = bronze.select(*cols)
     keyed = rows.filter(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
-    latest = latest_per_key(keyed, ["transaction_id"], ["_ingestion_timestamp"])
+    # Few ids repeat, so sales are dealt by id before they are sorted and combined, not after.
+    latest = latest_per_key(deal_evenly(keyed, ["transaction_id"], bronze.count()), ["transaction_id"], ["_ingestion_timestamp"])
     blank = rows.filter(F.col("transaction_id") == "")
     return latest.unionByName(blank).select(*cols)
 

@@ -10,6 +10,7 @@ from retailflow.jobs.layers import Layers
 from retailflow.operators.history import latest_per_key
 from retailflow.plans import checks as check_plans, silver
 from retailflow.plans.metrics import DIMENSIONS, PRODUCT
+from retailflow.sources.feeds import deal_evenly
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
 
@@ -86,3 +87,11 @@ def test_repeated_ids_are_found_on_narrow_rows(spark, sf001):
     plan = check_plans.duplicate_transaction_ids(Layers(spark, sf001).bronze_transactions)._jdf.queryExecution().optimizedPlan().toString()
     above, join, _ = plan.partition("Join LeftSemi")
     assert join and "selling_price" not in above and "_source_file" not in above
+
+
+def test_sales_are_dealt_to_tasks_of_even_size_before_they_are_combined(spark, sf001):
+    _, exchange, below = plan_text(check_plans.deduplicated_transactions(Layers(spark, sf001).bronze_transactions)).partition("Exchange hashpartitioning(transaction_id")
+    assert exchange and "Aggregate" not in below
+    numbers = spark.range(100)
+    assert deal_evenly(numbers, ["id"], 100, most=1).rdd.getNumPartitions() == 100
+    assert deal_evenly(numbers, ["id"], 0).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
