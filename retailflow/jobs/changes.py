@@ -10,9 +10,12 @@ from retailflow.operators.differences import apply_row_changes, row_changes
 from retailflow.sources.store import TableStore
 
 
-def publish_changes(store: TableStore, table: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Store the rows that a refresh of ``table`` added and removed as the next version of its change log."""
-    return store.write(f"{table}_changes", row_changes(before, after))
+def publish_changes(store: TableStore, table: str, before: DataFrame, after: DataFrame, rows: int = 0) -> DataFrame:
+    """Store the rows that a refresh of ``table`` added and removed as the next version of its change log.
+
+    ``rows``: about how many rows both states have together (see ``row_changes``).
+    """
+    return store.write(f"{table}_changes", row_changes(before, after, rows))
 
 
 def catch_up(store: TableStore, table: str, copy: DataFrame, seen: int = 0) -> tuple[DataFrame, int]:

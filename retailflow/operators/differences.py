@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.sources.feeds import deal_evenly
 
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+
+def row_changes(before: DataFrame, after: DataFrame, rows: int = 0) -> DataFrame:
     """Each distinct row that the two tables hold a different number of times.
 
     ``change_type`` is 'added' or 'removed', ``row_count`` how many more times one holds it; the
     row's own columns follow. NULLs are equal to each other. Both tables go through one aggregation.
+    ``rows``: about how many rows both have together; large tables are then compared in more tasks.
     """
     columns = before.columns
     both = after.select(*columns, F.lit(1).alias("__n")).unionByName(before.select(*columns, F.lit(-1).alias("__n")))
-    changed = both.groupBy(*columns).agg(F.sum("__n").alias("__n")).where("__n <> 0")
+    changed = deal_evenly(both, columns, rows).groupBy(*columns).agg(F.sum("__n").alias("__n")).where("__n <> 0")
     return changed.select(F.when(F.col("__n") > 0, "added").otherwise("removed").alias("change_type"), F.abs("__n").alias("row_count"), *columns)
 
 

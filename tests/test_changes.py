@@ -1,6 +1,7 @@
 """Change logs of a table, on made-up rows."""
 
 from retailflow.jobs.changes import catch_up, publish_changes
+from retailflow.operators.differences import row_changes
 from retailflow.sources.store import TableStore
 
 SCHEMA = "id string, amount int"
@@ -25,3 +26,11 @@ def test_copies_catch_up_on_several_refreshes(spark, tmp_path):
         copy, last = catch_up(store, "sales", tables[seen], seen)
         assert (rows(copy), last) == (rows(tables[2]), 2)
     assert publish_changes(store, "sales", tables[2], tables[2]).count() == 0
+
+
+def test_large_tables_are_compared_in_more_tasks(spark):
+    before, after = spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), spark.createDataFrame([("b", 1), ("c", 1)], SCHEMA)
+    changes = row_changes(before, after, rows=100_000_000)
+    _, exchange, below = changes._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert exchange and ", 400)" in below and "Aggregate" not in below
+    assert rows(changes) == [("added", 1, "c", 1), ("removed", 1, "a", 1)]
