@@ -147,3 +147,20 @@ def test_a_hot_name_matches_only_itself(spark):
     salted = gold.resolve_customers(sales, lookup, hot=["BIG"])
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, gold.resolve_customers(sales, lookup).collect()))
     assert salted.count() == 200
+
+
+def test_frequent_names_of_a_large_table_are_joined_by_several_tasks(spark, sf001, monkeypatch):
+    from collections import Counter
+
+    from retailflow.jobs.layers import Layers
+
+    lay = Layers(spark, sf001)
+    plain = lay.fact_sales
+    many = lay.bronze_transactions.repartition(spark.sparkContext.defaultParallelism)
+    assert gold.frequent_names(many) == []
+    found = gold.frequent_names(many, most=1000)
+    assert "WALK-IN" in found
+    monkeypatch.setattr(gold, "frequent_names", lambda sales: found)
+    spread = Layers(spark, sf001, bronze_transactions=many).fact_sales
+    assert "__part" in spread._jdf.queryExecution().analyzed().toString()
+    assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
