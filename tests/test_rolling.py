@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import os
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +161,36 @@ def test_many_rows_are_dealt_to_buckets_by_the_tasks_that_hold_them(spark, tmp_p
         assert {r.id % 2 for r in tables.read("sales", buckets=[bucket]).collect()} == {bucket}
 
 
+WRITES = """
+import sys
+from pyspark.sql import functions as F
+from retailflow.session import build_session
+from retailflow.sources.buckets import OPEN_FILES, BucketedTables
+
+logs, root = sys.argv[1:]
+spark = build_session("local[2]", conf={
+    "spark.eventLog.enabled": "true", "spark.eventLog.dir": logs, "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false",
+    "spark.shuffle.spill.numElementsForceSpillThreshold": "100",
+})
+run = BucketedTables(spark, root, buckets=2).begin()
+before = spark.conf.get(OPEN_FILES)
+run.write_bucket("arrived", spark.range(1000).union(spark.range(1000)), 0)
+run.write_in_place("dealt", run.read("arrived"), F.col("id") % 2)
+assert spark.conf.get(OPEN_FILES) == before
+spark.stop()
+"""
+
+
+def test_tasks_write_to_buckets_without_sorting_what_they_hold(tmp_path):
+    """A sort would hold all rows of a task; here it spills whenever it holds 100 rows."""
+    (tmp_path / "logs").mkdir()
+    subprocess.run([sys.executable, "-c", WRITES, f"file://{tmp_path}/logs", f"{tmp_path}/tables"], check=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    [log] = (tmp_path / "logs").iterdir()
+    tasks = [e["Task Metrics"] for e in map(json.loads, log.read_text().splitlines()) if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) == 4000
+    assert sum(t["Disk Bytes Spilled"] for t in tasks) == 0
+
+
 def test_sales_dealt_without_a_shuffle_give_the_same_tables(spark, odd, monkeypatch):
     from retailflow.sources.buckets import Run
 
